@@ -59,3 +59,8 @@ def month_name(month: Column | str) -> Column:
     valid = (F.size(parts) == 2) & second.rlike("^[0-9]+$") & number.between(1, 12)
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
     return F.when(valid, F.element_at(names, number)).otherwise(m)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less UTC timestamp."""
+    return F.unix_micros(_c(ts).cast("timestamp"))

@@ -21,14 +21,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions import utc_date
+from gamepulse.functions import epoch_micros, utc_date
 from gamepulse.sources.schemas import (EXPERIMENT_ASSIGNMENTS, GAME_EVENTS, PLAY_SESSIONS,
                                        PLAYERS, PURCHASES, TableSpec)
 
 
 def _newest_first(ts: str) -> Column:
     """A value that sorts the earliest timestamp highest (NULL stays lowest)."""
-    return -F.unix_micros(F.col(ts))
+    return -epoch_micros(F.col(ts))
 
 
 def pick_row(df: DataFrame, key: list[str], preference: list[Column], columns: list[str],
