@@ -6,19 +6,18 @@ reduces a raw table to one row per key with a stated, order-independent
 choice of row, so every KPI built on it gives the same answer whatever the
 batch split, arrival order or partitioning.
 
-The choice is expressed as ``max`` (or ``min``) of a struct whose first
-fields are the preference and whose remaining fields are the rest of the
-row in declared order.  Struct comparison in Spark puts NULL lowest, which is
-exactly the tie-break the tables call for, and the aggregate combines
-partially before the shuffle, so a key with many copies never gathers its
-rows in one place.
+The choice is a ``row_number() == 1`` window per key, ordered by the
+preference and then by the rest of the row in declared order, NULL lowest.
+Keys here (session, event, purchase, player ids) are near-unique, so one
+shuffle and one sort per key is the cheapest exact plan; Spark also applies
+the ``== 1`` limit inside each task before the shuffle.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import epoch_micros, utc_date
@@ -35,15 +34,15 @@ def pick_row(df: DataFrame, key: list[str], preference: list[Column], columns: l
              largest: bool = True) -> DataFrame:
     """One row per non-NULL ``key``: the row whose ``preference`` (then columns) is largest.
 
-    ``columns`` lists the output columns other than the key, in output order;
-    all of them ride along in the struct so the chosen row is taken whole.
+    ``columns`` lists the output columns other than the key, in output order.
+    With ``largest=False`` the smallest row wins instead.  NULL sorts lowest
+    either way.
     """
-    fields = [p.alias(f"_pref{i}") for i, p in enumerate(preference)]
-    fields += [F.col(c).alias(c) for c in columns]
-    agg = F.max if largest else F.min
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    picked = df.where(present).groupBy(*key).agg(agg(F.struct(*fields)).alias("_row"))
-    return picked.select(*key, *[F.col("_row")[c].alias(c) for c in columns])
+    order = [c.desc_nulls_last() if largest else c.asc_nulls_first() for c in preference]
+    w = Window.partitionBy(*key).orderBy(*order)
+    ranked = df.where(present).withColumn("_pick", F.row_number().over(w))
+    return ranked.where(F.col("_pick") == 1).select(*key, *columns)
 
 
 def _rest(spec: TableSpec, *skip: str) -> list[str]:
@@ -152,12 +151,10 @@ def session_activity(sessions: DataFrame) -> DataFrame:
     player_id, decides.  Several sessions of a player on a day stay several
     rows: session-based retention counts them.
     """
-    valid = sessions.where(F.col("session_id").isNotNull() & F.col("player_id").isNotNull()
-                           & F.col("session_start_utc").isNotNull())
-    out = valid.groupBy("session_id").agg(
-        F.min(F.struct("session_start_utc", "player_id")).alias("_first"))
-    return out.select("session_id", F.col("_first.player_id").alias("player_id"),
-                      utc_date(F.col("_first.session_start_utc")).alias("day"))
+    valid = sessions.where(F.col("player_id").isNotNull() & F.col("session_start_utc").isNotNull())
+    first = pick_row(valid, ["session_id"], [F.col("session_start_utc"), F.col("player_id")],
+                     ["player_id", "session_start_utc"], largest=False)
+    return first.select("session_id", "player_id", utc_date("session_start_utc").alias("day"))
 
 
 def first_session_day(sessions: DataFrame) -> DataFrame:
