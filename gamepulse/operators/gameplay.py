@@ -19,7 +19,7 @@ from gamepulse.operators.cleaning import (events_once, merged_players, merged_se
                                           purchases_once)
 from gamepulse.sources.tables import GameData
 
-EUR = F.lit(100.0)
+EUR = 100.0  # cents per euro
 
 
 def _norm(c: str) -> Column:
