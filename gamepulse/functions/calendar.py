@@ -54,11 +54,14 @@ def month_name(month: Column | str) -> Column:
     """
     m = _c(month)
     parts = F.split(m, "-", -1)
-    second = F.element_at(parts, 2)
+    second = F.try_element_at(parts, F.lit(2))
     number = second.try_cast("int")
     valid = (F.size(parts) == 2) & second.rlike("^[0-9]+$") & number.between(1, 12)
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.when(valid, F.element_at(names, number)).otherwise(m)
+    # Shared subexpressions may be evaluated before the guard, so the index
+    # is kept inside 1..12 for every row.
+    index = F.least(F.greatest(F.coalesce(number, F.lit(1)), F.lit(1)), F.lit(12))
+    return F.when(valid, F.element_at(names, index)).otherwise(m)
 
 
 def epoch_micros(ts: Column | str) -> Column:
