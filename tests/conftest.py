@@ -15,6 +15,8 @@ TABLES = ["players", "teams", "team_memberships", "play_sessions", "game_events"
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    if scale == "odd":
+        return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
