@@ -4,9 +4,9 @@ Per-player sequences (gap sessionisation, running level) are the one place
 where a window would have to see all of a player's rows, and the load-test
 account alone holds a tenth of all events.  Those operators therefore work
 in time chunks: each ``(player, hour)`` or ``(player, day)`` chunk is
-ordered on its own, a small per-chunk summary is ordered per player, and the
-two are stitched with a join.  No task ever sorts more than one chunk of one
-player.
+ordered on its own, and only a small per-chunk (or per-local-window)
+summary is ordered per player.  No task ever sorts more than one chunk of
+one player's raw rows.
 """
 
 from __future__ import annotations
@@ -132,11 +132,11 @@ def lateness(events: DataFrame) -> DataFrame:
 def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Rebuild play sessions from events: a gap over ``gap_seconds`` starts a new window.
 
-    Works in ``(player, hour)`` chunks.  Inside a chunk, a lag window marks
-    window starts.  A chunk's first window continues the previous chunk's
-    last window when the gap between them is small enough; a running sum
-    over the (small) per-player chunk table turns local window numbers into
-    global ones.
+    One pass: events are ordered only inside ``(player, hour)`` chunks, where
+    a lag marks gaps, and folded into local windows (start, end, events,
+    match ids).  Local windows are few per player (at most one per gap
+    length), so a per-player lag over them joins local windows across hour
+    boundaries and a running sum numbers the final windows.
     """
     ev = (events.where(F.col("event_time_utc").isNotNull() & F.col("player_id").isNotNull())
           .select("player_id", "event_time_utc", "match_id",
@@ -150,32 +150,19 @@ def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = ev.groupBy("player_id", "chunk", "local_no").agg(
         F.min("event_time_utc").alias("start"), F.max("event_time_utc").alias("end"),
-        F.count(F.lit(1)).alias("events"))
-    chunks = local.groupBy("player_id", "chunk").agg(
-        F.count(F.lit(1)).alias("n"), F.min("start").alias("first"), F.max("end").alias("last"))
-    by_player = Window.partitionBy("player_id").orderBy("chunk")
-    before = by_player.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last").over(by_player)
-    chunks = chunks.withColumn("cont", F.when(
-        prev_last.isNotNull() & (epoch_micros("first") - epoch_micros(prev_last) <= gap_us), 1)
+        F.count(F.lit(1)).alias("events"), F.collect_set("match_id").alias("mids"))
+    by_player = Window.partitionBy("player_id").orderBy("start")
+    prev_end = F.lag("end").over(by_player)
+    local = local.withColumn("_new", F.when(
+        prev_end.isNull() | (epoch_micros("start") - epoch_micros(prev_end) > gap_us), 1)
         .otherwise(0))
-    chunks = chunks.withColumn(
-        "base", F.coalesce(F.sum("n").over(before), F.lit(0))
-        - F.sum("cont").over(by_player.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    gid = (F.col("base") + F.col("local_no")).alias("gid")
-    local = local.join(chunks.select("player_id", "chunk", "base"), ["player_id", "chunk"]).select(
-        "player_id", gid, "start", "end", "events")
-    windows = local.groupBy("player_id", "gid").agg(
+    local = local.withColumn("gid", F.sum("_new").over(
+        by_player.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (local.groupBy("player_id", "gid").agg(
         F.min("start").alias("window_start"), F.max("end").alias("window_end"),
-        F.sum("events").cast("long").alias("events"))
-    match_ids = (ev.where(F.col("match_id").isNotNull())
-                 .select("player_id", "chunk", "local_no", "match_id").distinct()
-                 .join(chunks.select("player_id", "chunk", "base"), ["player_id", "chunk"])
-                 .select("player_id", gid, "match_id").distinct()
-                 .groupBy("player_id", "gid").agg(F.count(F.lit(1)).alias("matches")))
-    return (windows.join(match_ids, ["player_id", "gid"], "left")
-            .select("player_id", "window_start", "window_end", "events",
-                    F.coalesce("matches", F.lit(0)).cast("long").alias("matches")))
+        F.sum("events").cast("long").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("mids")))).cast("long").alias("matches"))
+        .select("player_id", "window_start", "window_end", "events", "matches"))
 
 
 def daily_player_summary(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -283,14 +270,18 @@ def chunked_running(rows: DataFrame, part: list[str], order: list[str], chunk: C
 
 
 def running_levels(events: DataFrame) -> DataFrame:
-    """Each player's level at every match: 1 plus level-ups in their earlier matches."""
+    """Each player's level at every match: 1 plus level-ups in their earlier matches.
+
+    Matches come from one aggregation over the events: the earliest start
+    row gives player and time, and any level-up row flags the match.
+    """
     typed = events.where(F.col("match_id").isNotNull()).withColumn("_t", _norm("event_type"))
-    starts = (typed.where(F.col("_t") == "match_start").groupBy("match_id")
-              .agg(F.min(F.struct("event_time_utc", "event_id", "player_id")).alias("s"))
-              .select("match_id", "s.player_id", F.col("s.event_time_utc").alias("t")))
-    ups = typed.where(F.col("_t") == "level_up").select("match_id").distinct().withColumn(
-        "_up", F.lit(1))
-    matches = starts.join(ups, "match_id", "left").withColumn("_up", F.coalesce("_up", F.lit(0)))
+    is_start = F.col("_t") == "match_start"
+    matches = (typed.where(is_start | (F.col("_t") == "level_up")).groupBy("match_id").agg(
+        F.min(F.when(is_start, F.struct("event_time_utc", "event_id", "player_id"))).alias("s"),
+        F.max((F.col("_t") == "level_up").cast("int")).alias("_up"))
+        .where(F.col("s").isNotNull())
+        .select("match_id", "s.player_id", F.col("s.event_time_utc").alias("t"), "_up"))
     ranked = chunked_running(matches, ["player_id"], ["t", "match_id"], F.to_date("t"), "_up")
     return ranked.select("player_id", "match_id", F.col("seq").alias("match_no"),
                          (F.col("flags_before") + 1).cast("long").alias("level"))
