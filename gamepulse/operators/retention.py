@@ -12,9 +12,9 @@ first:
 3. join the merged assignments on ``player_id`` and sum per experiment,
    variant and first day.
 
-Two retention modes share the plan.  ``sessions`` mode counts sessions, as
-the original dashboard did: ``cohort_size`` is the cohort's lifetime session
-count and ``dayN_active`` the sessions on day N.  ``players`` mode counts
+Two retention modes share the plan.  ``sessions`` mode counts sessions, the
+definition the dashboard's A/B table uses: ``cohort_size`` is the cohort's
+lifetime session count and ``dayN_active`` the sessions on day N.  ``players`` mode counts
 each player once.
 """
 
