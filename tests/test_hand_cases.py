@@ -253,3 +253,18 @@ def test_price_orders_drop_unknown_products(spark):
     rows = enrich.price_orders(orders, catalogue).collect()
     assert [(r.purchase_id, r.product_id, r.price_eur, r.grants_hard_amount, r.currency_code,
              r.quantity) for r in rows] == [(1, "prod_hard_large", 1999, 300, "EUR", 1)]
+
+
+def test_team_members_merge_overlapping_spells(spark):
+    from gamepulse.operators.teams import active_members_by_day
+    spells = spark.createDataFrame(
+        [(1, 1, 7, ts("2025-01-01 08:00:00"), ts("2025-01-05 08:00:00")),
+         (2, 1, 7, ts("2025-01-03 08:00:00"), ts("2025-01-10 08:00:00")),
+         (3, 2, 7, ts("2025-01-04 08:00:00"), ts("2025-01-04 09:00:00")),
+         (4, 3, 7, ts("2025-01-06 08:00:00"), ts("2025-01-02 08:00:00"))],
+        "membership_id bigint, player_id bigint, team_id bigint, joined_at_utc timestamp_ntz, "
+        "left_at_utc timestamp_ntz")
+    got = {r.day.isoformat(): r.members for r in active_members_by_day(spells).collect()}
+    want = {f"2025-01-{d:02d}": 1 for d in range(1, 11)}
+    want["2025-01-04"] = 2
+    assert got == want
