@@ -59,13 +59,20 @@ def scale_to_peak(df: DataFrame, col: str, peak: int, out: str = "scaled") -> Da
     return df.crossJoin(top).withColumn(out, scaled.cast("long")).drop("_max")
 
 
+def with_season(df: DataFrame, day_col: str, start: str = SEASON_START,
+                length: int = SEASON_LENGTH_DAYS, out: str = "season_id") -> DataFrame:
+    """Adds the ``length``-day season of ``day_col`` counted from 1 at ``start``."""
+    season = F.floor(F.datediff(F.col(day_col), F.to_date(F.lit(start))) / F.lit(length)) + 1
+    return df.withColumn(out, season.cast("long"))
+
+
 def signup_seasons(players: DataFrame, start: str = SEASON_START,
                    length: int = SEASON_LENGTH_DAYS) -> DataFrame:
     """``player_id, signup_day, season_id``: the 60-day season of each signup day."""
     base = (players.where(F.col("player_id").isNotNull()).groupBy("player_id")
             .agg(utc_date(F.min("created_at_utc")).alias("signup_day")))
-    season = F.floor(F.datediff("signup_day", F.to_date(F.lit(start))) / F.lit(length)) + 1
-    return base.select("player_id", "signup_day", season.cast("long").alias("season_id"))
+    return with_season(base, "signup_day", start, length).select(
+        "player_id", "signup_day", "season_id")
 
 
 def with_player_attrs(facts: DataFrame, players: DataFrame) -> DataFrame:

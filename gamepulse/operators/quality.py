@@ -56,6 +56,15 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
                           F.col("_ref").cast("long").alias("missing_value"), "child_rows")
 
 
+def conditional_duplicates(df: DataFrame, table: str, key: list[str], where) -> DataFrame:
+    """Key values held by two or more of the rows that satisfy ``where``.
+
+    A partial unique rule ("one leader row per team") is a duplicate-key
+    check over the rows the rule covers.
+    """
+    return duplicate_keys(df.where(where), table, key)
+
+
 def multiple_leaders(memberships: DataFrame) -> DataFrame:
     """``team_id, leader_rows`` for teams with two or more leader rows, past leaders included."""
     return (memberships.where(F.col("team_id").isNotNull() & (F.col("is_leader") == F.lit(True)))

@@ -66,10 +66,25 @@ def assign_variants(players: DataFrame, experiment: str = PRICING_EXPERIMENT,
                        F.col("created_at_utc").alias("assigned_at_utc"))
 
 
-def weighted_split(df: DataFrame, key: str, weights, salt: str, label: str = "segment") -> DataFrame:
-    """Label each distinct ``key`` by a weight table, repeatably."""
-    ids = df.where(F.col(key).isNotNull()).select(key).distinct()
-    return ids.select(key, pick_label(unit_hash(salt, key), weights).alias(label))
+def weighted_split(df: DataFrame, key: str, weights, salt: str, label: str = "segment",
+                   by: str | None = None) -> DataFrame:
+    """Label each distinct ``key`` by a weight table, repeatably.
+
+    ``weights`` is a list of ``(label, weight)``.  With ``by``, ``weights``
+    maps each stratum value to its own list, and a row of a stratum missing
+    from the map gets NULL; keys are then distinct per ``(by, key)``.
+    """
+    if by is None:
+        ids = df.where(F.col(key).isNotNull()).select(key).distinct()
+        return ids.select(key, pick_label(unit_hash(salt, key), weights).alias(label))
+    ids = df.where(F.col(key).isNotNull()).select(by, key).distinct()
+    u = unit_hash(salt, key)
+    expr = None
+    for stratum, table in weights.items():
+        cond = F.col(by) == F.lit(stratum)
+        expr = (F.when(cond, pick_label(u, table)) if expr is None
+                else expr.when(cond, pick_label(u, table)))
+    return ids.select(by, key, expr.alias(label))
 
 
 def eligible_days(players: DataFrame, sessions: DataFrame, start: str = WINDOW_START,
@@ -168,6 +183,16 @@ def pack_teams(players: DataFrame, capacities=TEAM_CAPACITIES, salt: str = "team
                          tier.cast("long").alias("tier_level"))
 
 
+def with_sequence_id(df: DataFrame, order_by: list[str], chunk, name: str = "seq") -> DataFrame:
+    """Adds gap-free ids from 1 in ``order_by`` order.
+
+    ``chunk`` is a column non-decreasing in that order (an hour of a time
+    column, a hash bucket of a random key) that splits the ranking into
+    tasks.
+    """
+    return global_rank(df, order_by, chunk).withColumnRenamed("seq", name)
+
+
 def session_sequence(sessions: DataFrame) -> DataFrame:
     """``session_id, seq``: gap-free numbers from 1 by start time, then session_id."""
     valid = sessions.where(F.col("session_id").isNotNull() & F.col("player_id").isNotNull()

@@ -24,12 +24,14 @@ from gamepulse.sources.tables import path_exists, publish_atomically, read_any,
 KPI_TABLES = ("dau_daily", "wau_weekly", "mau_monthly", "revenue_daily", "ab_retention")
 
 
-def export_kpis(spark: SparkSession, root: str, publish_root: str) -> DataFrame:
+def export_kpis(spark: SparkSession, root: str, publish_root: str,
+                fmt: str = "parquet") -> DataFrame:
     """Compute the five dashboard KPIs and publish each as a table under ``publish_root``.
 
     Sessions are scanned once: the narrow projection every KPI needs
-    (session, player, start) is persisted and shared.  Returns
-    ``table_name, row_count`` of the written tables.
+    (session, player, start) is persisted and shared.  ``fmt`` is
+    ``parquet`` or ``csv``.  Returns ``table_name, row_count`` of the
+    written tables.
     """
     sessions = (read_table(spark, root, "play_sessions")
                 .select("session_id", "player_id", "session_start_utc")
@@ -45,14 +47,14 @@ def export_kpis(spark: SparkSession, root: str, publish_root: str) -> DataFrame:
     }
     try:
         for name, df in results.items():
-            publish_atomically(spark, df.coalesce(1), publish_root, name)
+            publish_atomically(spark, df.coalesce(1), publish_root, name, fmt=fmt)
     finally:
         sessions.unpersist()
-    return published_counts(spark, publish_root, KPI_TABLES)
+    return published_counts(spark, publish_root, KPI_TABLES, fmt)
 
 
-def published_counts(spark: SparkSession, publish_root: str, names) -> DataFrame:
-    frames = [read_any(spark, f"{publish_root}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
+def published_counts(spark: SparkSession, publish_root: str, names, fmt: str = "parquet") -> DataFrame:
+    frames = [read_table(spark, publish_root, n, fmt=fmt).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = frames[0]
     for f in frames[1:]:
@@ -60,21 +62,23 @@ def published_counts(spark: SparkSession, publish_root: str, names) -> DataFrame
     return out
 
 
-def build_dashboard(spark: SparkSession, publish_root: str, variants=DASHBOARD_VARIANTS) -> DataFrame:
+def build_dashboard(spark: SparkSession, publish_root: str, variants=DASHBOARD_VARIANTS,
+                    fmt: str = "parquet") -> DataFrame:
     """Dashboard data from the published KPI tables; written next to them.
 
     Writes ``mau_with_month_name``, ``variant_d1_summary`` and
     ``dashboard_chart_series`` and returns the chart series as written.
     """
-    t = {n: read_any(spark, f"{publish_root}/{n}") for n in KPI_TABLES}
+    t = {n: read_table(spark, publish_root, n, fmt=fmt) for n in KPI_TABLES}
     named = with_month_name(t["mau_monthly"])
     summary = variant_summary(t["ab_retention"], variants)
-    publish_atomically(spark, named.coalesce(1), publish_root, "mau_with_month_name")
-    publish_atomically(spark, summary.coalesce(1), publish_root, "variant_d1_summary")
+    publish_atomically(spark, named.coalesce(1), publish_root, "mau_with_month_name", fmt=fmt)
+    publish_atomically(spark, summary.coalesce(1), publish_root, "variant_d1_summary", fmt=fmt)
     series = chart_series_from(t["dau_daily"], t["wau_weekly"], named, t["revenue_daily"],
-                               read_any(spark, f"{publish_root}/variant_d1_summary"), variants)
-    publish_atomically(spark, series.coalesce(1), publish_root, "dashboard_chart_series")
-    return read_any(spark, f"{publish_root}/dashboard_chart_series")
+                               read_table(spark, publish_root, "variant_d1_summary", fmt=fmt),
+                               variants)
+    publish_atomically(spark, series.coalesce(1), publish_root, "dashboard_chart_series", fmt=fmt)
+    return read_table(spark, publish_root, "dashboard_chart_series", fmt=fmt)
 
 
 def backfill_days(spark: SparkSession, root: str, publish_root: str, start: str,

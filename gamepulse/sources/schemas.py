@@ -171,8 +171,42 @@ ALL_TABLES: tuple[TableSpec, ...] = GAME_TABLES + LOOKUP_TABLES
 SPECS: dict[str, TableSpec] = {s.name: s for s in ALL_TABLES}
 
 
+DOUBLE = T.DoubleType()
+
+# Published KPI tables.
+DAU_DAILY = _spec("dau_daily", [("day", STRING), ("dau", LONG)], key=["day"], required=["day"])
+WAU_WEEKLY = _spec("wau_weekly", [("week", STRING), ("wau", LONG)], key=["week"], required=["week"])
+MAU_MONTHLY = _spec("mau_monthly", [("month", STRING), ("mau", LONG)], key=["month"],
+                    required=["month"])
+REVENUE_DAILY = _spec("revenue_daily", [("day", STRING), ("revenue_eur", DOUBLE)], key=["day"],
+                      required=["day"])
+AB_RETENTION = _spec(
+    "ab_retention",
+    [("experiment_name", STRING), ("variant", STRING), ("cohort_first_day", STRING),
+     ("cohort_size", LONG), ("day1_active", LONG), ("day7_active", LONG), ("day30_active", LONG),
+     ("d1_retention", DOUBLE), ("d7_retention", DOUBLE), ("d30_retention", DOUBLE)],
+    key=["experiment_name", "variant", "cohort_first_day"],
+    required=["experiment_name", "variant", "cohort_first_day"])
+KPI_TABLES: tuple[TableSpec, ...] = (DAU_DAILY, WAU_WEEKLY, MAU_MONTHLY, REVENUE_DAILY, AB_RETENTION)
+# Dashboard data built from the KPI tables.
+MAU_WITH_MONTH_NAME = _spec("mau_with_month_name",
+                            [("month", STRING), ("mau", LONG), ("month_name", STRING)],
+                            key=["month"], required=["month"])
+VARIANT_D1_SUMMARY = _spec("variant_d1_summary",
+                           [("variant", STRING), ("avg_d1_retention", DOUBLE)],
+                           key=["variant"], required=["variant"])
+DASHBOARD_CHART_SERIES = _spec(
+    "dashboard_chart_series",
+    [("chart", STRING), ("position", LONG), ("category", STRING), ("value", DOUBLE)],
+    key=["chart", "position"], required=["chart", "position"])
+DASHBOARD_TABLES: tuple[TableSpec, ...] = (MAU_WITH_MONTH_NAME, VARIANT_D1_SUMMARY,
+                                           DASHBOARD_CHART_SERIES)
+RESULT_SPECS: dict[str, TableSpec] = {s.name: s for s in KPI_TABLES + DASHBOARD_TABLES}
+
+
 def spec_of(name: str) -> TableSpec:
-    try:
-        return SPECS[name]
-    except KeyError:
-        raise KeyError(f"no declared table named {name!r}") from None
+    """The declared spec of a game, lookup or published KPI table."""
+    spec = SPECS.get(name) or RESULT_SPECS.get(name)
+    if spec is None:
+        raise KeyError(f"no declared table named {name!r}")
+    return spec

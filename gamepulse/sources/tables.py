@@ -38,28 +38,33 @@ def list_entries(spark: SparkSession, root: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
-def table_path(spark: SparkSession, root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``; raises when it is absent."""
     root = root.rstrip("/")
-    for candidate in (f"{root}/{name}", f"{root}/{name}.parquet"):
+    for candidate in (f"{root}/{name}", f"{root}/{name}.{fmt}"):
         if path_exists(spark, candidate):
             return candidate
     raise FileNotFoundError(f"table {name!r} is not stored under {root}")
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               spec: TableSpec | None = None) -> DataFrame:
+               spec: TableSpec | None = None, fmt: str = "parquet") -> DataFrame:
     """Scan a stored table by name with its declared schema.
 
-    Every stored row is returned unchanged, repeats included.  Columns that a
-    partitioned layout adds (such as ``session_day``) are not part of the
-    declared schema and are dropped; the declared order is kept.
+    Game tables and published KPI tables are both declared.  ``fmt`` is
+    ``parquet`` or ``csv`` (with a header row).  Every stored row is returned
+    unchanged, repeats included.  Columns that a partitioned layout adds
+    (such as ``session_day``) are not part of the declared schema and are
+    dropped; the declared order is kept.
     """
     use_utc(spark)
     spec = spec or spec_of(name)
-    path = table_path(spark, root, name)
+    path = table_path(spark, root, name, fmt)
+    reader = spark.read.schema(spec.schema)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
     try:
-        df = spark.read.schema(spec.schema).parquet(path)
+        df = reader.format(fmt).load(path)
     except AnalysisException as exc:  # an empty folder has no files to list
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], spec.schema)
@@ -93,8 +98,8 @@ class GameData:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: str | None = None) -> None:
-    """Bulk-write ``df`` as Parquet, optionally partitioned by one column.
+                partition_by: str | None = None, fmt: str = "parquet") -> None:
+    """Bulk-write ``df`` as Parquet (or CSV with a header), optionally partitioned.
 
     Rows are first hash-partitioned on the partition column so each task
     writes whole day folders: one file per day per write instead of one per
@@ -102,16 +107,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    writer = df
+    if fmt not in ("parquet", "csv"):
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     if partition_by is not None:
-        writer = df.repartition(partition_by)
-        writer.write.mode(mode).partitionBy(partition_by).parquet(path)
+        writer = df.repartition(partition_by).write.partitionBy(partition_by)
     else:
-        writer.write.mode(mode).parquet(path)
+        writer = df.write
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.mode(mode).format(fmt).save(path)
 
 
 def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,
-                       partition_by: str | None = None) -> str:
+                       partition_by: str | None = None, fmt: str = "parquet") -> str:
     """Replace table ``name`` under ``root`` with ``df`` without partial output.
 
     The rows are written completely to a staging folder first; only then is
@@ -124,7 +132,7 @@ def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,
     run = uuid.uuid4().hex[:12]
     staging = f"{root}/_staging/{name}-{run}"
     final = f"{root}/{name}"
-    write_table(df, staging, "overwrite", partition_by)
+    write_table(df, staging, "overwrite", partition_by, fmt)
     fs, jfinal = _fs(spark, final)
     jvm = spark.sparkContext._jvm
     if fs.exists(jfinal):

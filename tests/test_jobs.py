@@ -269,3 +269,15 @@ def test_models_beat_their_held_out_targets(spark, root):
     forecast = models.dau_forecast(spark, root).collect()
     errors = [abs(r.dau_forecast - r.dau_actual) / r.dau_actual for r in forecast if r.dau_actual]
     assert len(forecast) == 14 and sum(errors) / len(errors) <= 0.25
+
+
+def test_kpi_tables_publish_and_read_back_as_csv(spark, root):
+    out = fresh()
+    publish.export_kpi_tables(spark, root, out)
+    parquet_series = rows_of(publish.build_dashboard(spark, out))
+    csv_out = fresh()
+    counts = publish.export_kpis(spark, root, csv_out, fmt="csv").collect()
+    assert {r.table_name for r in counts} == set(publish.KPI_TABLES)
+    assert rows_of(publish.build_dashboard(spark, csv_out, fmt="csv")) == parquet_series
+    back = read_table(spark, csv_out, "ab_retention", fmt="csv")
+    assert rows_of(back) == rows_of(read_table(spark, out, "ab_retention"))
