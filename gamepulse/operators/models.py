@@ -44,28 +44,32 @@ def early_features(players: DataFrame, sessions: DataFrame, events: DataFrame,
         offset = F.datediff(day_col, "first_day")
         return df.join(cohort, "player_id").where((offset >= 0) & (offset < days))
 
-    s = window_rows(merged_sessions(sessions).select("player_id", "session_day", "duration_sec"),
-                    "session_day").groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_distinct("session_day").alias("active_days"),
-        F.coalesce(F.sum("duration_sec"), F.lit(0)).alias("play_sec"),
+    # Every source is first folded to one row per player and day, so the
+    # cohort join never carries raw rows (the load-test account stays small).
+    s = window_rows(merged_sessions(sessions).groupBy("player_id", "session_day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("duration_sec").alias("sec")), "session_day").groupBy(
+        "player_id").agg(
+        F.sum("n").alias("sessions"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.coalesce(F.sum("sec"), F.lit(0)).alias("play_sec"),
         F.max(F.datediff("session_day", "first_day")).alias("last_active_offset"))
     ev = events_once(events)
-    e = window_rows(ev.select("player_id", "event_day", "event_type", "soft_delta", "hard_delta"),
-                    "event_day").groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "level_up").alias("level_ups"),
-        F.count_if(F.col("event_type") == "currency_spend").alias("spends"),
-        F.coalesce(F.sum(F.when(F.col("soft_delta") > 0, F.col("soft_delta"))), F.lit(0))
-        .alias("soft_earned"))
-    m = window_rows(finished_matches(ev).select("player_id", utc_date("end_time").alias("d"),
-                                                "match_outcome"), "d").groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count_if(F.col("match_outcome") == "win").alias("wins"))
-    p = window_rows(purchases_once(purchases).select(
-        "player_id", utc_date("purchase_time_utc").alias("d"), "price_eur"), "d").groupBy(
-        "player_id").agg(F.count(F.lit(1)).alias("purchases"),
-                         F.coalesce(F.sum("price_eur"), F.lit(0)).alias("cents"))
+    e = window_rows(ev.groupBy("player_id", "event_day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("event_type") == "level_up").alias("ups"),
+        F.count_if(F.col("event_type") == "currency_spend").alias("sp"),
+        F.sum(F.when(F.col("soft_delta") > 0, F.col("soft_delta"))).alias("soft")),
+        "event_day").groupBy("player_id").agg(
+        F.sum("n").alias("events"), F.sum("ups").alias("level_ups"), F.sum("sp").alias("spends"),
+        F.coalesce(F.sum("soft"), F.lit(0)).alias("soft_earned"))
+    m = window_rows(finished_matches(ev).groupBy("player_id", utc_date("end_time").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("match_outcome") == "win").alias("w")),
+        "d").groupBy("player_id").agg(F.sum("n").alias("matches"), F.sum("w").alias("wins"))
+    p = window_rows(purchases_once(purchases).groupBy(
+        "player_id", utc_date("purchase_time_utc").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price_eur").alias("c")), "d").groupBy(
+        "player_id").agg(F.sum("n").alias("purchases"),
+                         F.coalesce(F.sum("c"), F.lit(0)).alias("cents"))
     dims = merged_players(players).select(
         "player_id", (F.col("platform") == "iOS").cast("double").alias("ios"),
         (F.col("acquisition_channel") == "Organic").cast("double").alias("organic"))

@@ -132,7 +132,11 @@ def stratified_sessions(sessions: DataFrame, players: DataFrame, purchases: Data
                         rates=None, salt: str = "spend") -> DataFrame:
     """Keep each session at its player's spend-segment rate, repeatably."""
     rates = rates or SPEND_RATES
-    acts = session_activity(sessions).select("session_id", "player_id")
+    # No segment keeps a session whose hash is at or above the largest rate,
+    # so those rows are dropped before they meet the player table.
+    top = max(float(v) for v in rates.values())
+    acts = (session_activity(sessions).select("session_id", "player_id")
+            .where(unit_hash(salt, "session_id") < F.lit(top)))
     segs = spend_segments(players, purchases)
     joined = acts.join(segs, "player_id", "left").withColumn(
         "spend_segment", F.coalesce("spend_segment", F.lit("nonpayer")))

@@ -281,3 +281,27 @@ def test_kpi_tables_publish_and_read_back_as_csv(spark, root):
     assert rows_of(publish.build_dashboard(spark, csv_out, fmt="csv")) == parquet_series
     back = read_table(spark, csv_out, "ab_retention", fmt="csv")
     assert rows_of(back) == rows_of(read_table(spark, out, "ab_retention"))
+
+
+def test_spend_sample_against_brute_force(spark, root):
+    import hashlib
+
+    from gamepulse.operators.retention import SESSION_ACTIVITY_DAYS_SQL
+    from gamepulse.operators.revenue import LIFETIME_SPEND_PER_PLAYER_SQL
+    con = duck(root)
+    spend = {r[0]: r[2] for r in con.execute(LIFETIME_SPEND_PER_PLAYER_SQL).fetchall()}
+    rate = {"nonpayer": 0.0, "minnow": 0.01, "dolphin": 0.03, "whale": 0.10}
+
+    def segment(total):
+        if not total:
+            return "nonpayer"
+        return "minnow" if total < 20 else "dolphin" if total < 100 else "whale"
+
+    want = set()
+    for sid, pid, _ in con.execute(SESSION_ACTIVITY_DAYS_SQL).fetchall():
+        seg = segment(spend.get(pid, 0.0))
+        u = int(hashlib.md5(f"spend:{sid}".encode()).hexdigest()[:8], 16) / 2 ** 32
+        if u < rate[seg]:
+            want.add((sid, pid, seg))
+    got = {tuple(r) for r in sampling.spend_stratified_sample(spark, root).collect()}
+    assert got == want
