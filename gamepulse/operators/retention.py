@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions import day_text, utc_date, week_text
 from gamepulse.functions.stats import chi_square_p_udf, normal_p_udf
-from gamepulse.operators.cleaning import first_session_day, merged_assignments, session_activity
+from gamepulse.operators.cleaning import (first_session_day, merged_assignments, merged_players,
+                                          session_activity)
 from gamepulse.sources.tables import read_table
 
 RETENTION_DAYS = (1, 7, 30)
@@ -82,6 +83,27 @@ def retention(assignments: DataFrame, sessions: DataFrame, mode: str = "sessions
             .orderBy("experiment_name", "variant", "cohort_first_day"))
 
 
+def retention_by_segment(sessions: DataFrame, segments: DataFrame, segment: str,
+                         days=RETENTION_DAYS) -> DataFrame:
+    """Player retention per player segment and weekly cohort of first play.
+
+    ``segments`` has ``player_id`` and the ``segment`` column (one row per
+    player); players without a row form the NULL segment.
+    """
+    first = first_session_day(sessions)
+    pdays = (sessions.where(F.col("player_id").isNotNull() & F.col("session_start_utc").isNotNull())
+             .select("player_id", utc_date("session_start_utc").alias("day")).distinct()
+             .withColumn("n", F.lit(1).cast("long")))
+    per_player = _per_player(pdays, first, days, False)
+    members = per_player.join(segments.select("player_id", segment), "player_id", "left")
+    sums = [F.count(F.lit(1)).alias("players")]
+    sums += [F.sum(f"d{d}").cast("long").alias(f"day{d}_active") for d in days]
+    out = members.groupBy(segment, week_text("first_day").alias("cohort_week")).agg(*sums)
+    rates = [(F.col(f"day{d}_active") / F.col("players")).alias(f"d{d}_retention") for d in days]
+    return (out.select(segment, "cohort_week", "players", *[f"day{d}_active" for d in days], *rates)
+            .orderBy(segment, "cohort_week"))
+
+
 def variant_summary(retention_rows: DataFrame, variants=("control", "A", "B"),
                     column: str = "d1_retention") -> DataFrame:
     """Unweighted mean of ``column`` per listed variant, matched without case.
@@ -206,6 +228,13 @@ def variant_d1_summary(spark: SparkSession, root: str) -> DataFrame:
     return variant_summary(session_retention_by_variant(spark, root), ("control", "A", "B"))
 
 
+def retention_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Day 1, 7 and 30 player retention per platform and weekly cohort of first play."""
+    players = read_table(spark, root, "players")
+    return retention_by_segment(read_table(spark, root, "play_sessions"),
+                                merged_players(players).select("player_id", "platform"), "platform")
+
+
 def retention_curve_by_first_week(spark: SparkSession, root: str) -> DataFrame:
     """Day 0 to 30 player retention per weekly cohort of first play."""
     return retention_curve(read_table(spark, root, "play_sessions"))
@@ -309,3 +338,22 @@ SELECT g.cohort_week, g.day_n, g.players, COALESCE(a.active, 0) AS active,
        COALESCE(a.active, 0)::DOUBLE / g.players AS retention
 FROM grid g LEFT JOIN act a USING (cohort_week, day_n)
 """
+
+RETENTION_BY_PLATFORM_SQL = f"""
+WITH f AS ({FIRST_SESSION_DAY_SQL}),
+pd AS (SELECT DISTINCT player_id, CAST(session_start_utc AS DATE) AS day FROM play_sessions
+       WHERE player_id IS NOT NULL AND session_start_utc IS NOT NULL),
+p AS (SELECT player_id, platform FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY player_id ORDER BY created_at_utc) AS rn
+        FROM players WHERE player_id IS NOT NULL) WHERE rn = 1),
+m AS (SELECT f.player_id, f.first_day,
+             MAX(CASE WHEN pd.day = f.first_day + 1 THEN 1 ELSE 0 END) AS a1,
+             MAX(CASE WHEN pd.day = f.first_day + 7 THEN 1 ELSE 0 END) AS a7,
+             MAX(CASE WHEN pd.day = f.first_day + 30 THEN 1 ELSE 0 END) AS a30
+      FROM f JOIN pd USING (player_id) GROUP BY 1, 2)
+SELECT p.platform, strftime(m.first_day, '%Y-%W') AS cohort_week, COUNT(*) AS players,
+       SUM(a1)::BIGINT AS day1_active, SUM(a7)::BIGINT AS day7_active,
+       SUM(a30)::BIGINT AS day30_active, SUM(a1)::DOUBLE / COUNT(*) AS d1_retention,
+       SUM(a7)::DOUBLE / COUNT(*) AS d7_retention, SUM(a30)::DOUBLE / COUNT(*) AS d30_retention
+FROM m LEFT JOIN p USING (player_id) GROUP BY 1, 2
+"""
