@@ -150,8 +150,9 @@ def retention_significance(player_retention_rows: DataFrame, day: int = 7) -> Da
               .agg(F.sum("cohort_size").cast("long").alias("n"),
                    F.sum(f"day{day}_active").cast("long").alias("x")))
     is_control = F.lower("variant") == "control"
-    control = pooled.where(is_control).select(
-        "experiment_name", F.col("n").alias("nc"), F.col("x").alias("xc"))
+    # Spellings of the control that differ only in case are one control.
+    control = pooled.where(is_control).groupBy("experiment_name").agg(
+        F.sum("n").alias("nc"), F.sum("x").alias("xc"))
     tests = pooled.where(~is_control).join(control, "experiment_name", "inner")
     p = (F.col("x") + F.col("xc")) / (F.col("n") + F.col("nc"))
     rate = F.col("x") / F.col("n")

@@ -268,3 +268,19 @@ def test_team_members_merge_overlapping_spells(spark):
     want = {f"2025-01-{d:02d}": 1 for d in range(1, 11)}
     want["2025-01-04"] = 2
     assert got == want
+
+
+def test_significance_pools_control_spellings(spark):
+    rows = spark.createDataFrame(
+        [("e", "Control", "2025-01-01", 50, 10), ("e", "control", "2025-01-02", 50, 10),
+         ("e", "A", "2025-01-01", 100, 30), ("f", "B", "2025-01-01", 10, 1)],
+        "experiment_name string, variant string, cohort_first_day string, cohort_size bigint, "
+        "day7_active bigint")
+    out = retention.retention_significance(rows, 7).collect()
+    assert [(r.experiment_name, r.variant, r.n) for r in out] == [("e", "A", 100)]
+    r = out[0]
+    assert r.rate == pytest.approx(0.3) and r.control_rate == pytest.approx(0.2)
+    p = 50 / 200
+    z = 0.1 / (p * (1 - p) * (1 / 100 + 1 / 100)) ** 0.5
+    assert r.z == pytest.approx(z)
+    assert r.p_value == pytest.approx(0.102470, abs=1e-6)
