@@ -49,47 +49,80 @@ def _rest(spec: TableSpec, *skip: str) -> list[str]:
     return [c for c in spec.column_names if c not in skip]
 
 
-def merged_sessions(sessions: DataFrame) -> DataFrame:
+def merged_sessions(sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per session_id, the closed version preferred, plus ``session_day``.
 
     Preference: a non-NULL ``session_end_utc``, then the latest end, then the
     largest ``duration_sec``, then the greatest remaining columns in declared
     order.  Values are kept as given.
+
+    With ``columns``, only those columns (plus the key, the end, the
+    duration and the start) are carried through the shuffle.  Rows of one
+    session with the same end are copies in the session feed, so the
+    preference needs no other column and the result is the same.
     """
     rest = _rest(PLAY_SESSIONS, "session_id")
-    out = pick_row(
-        sessions, ["session_id"],
-        [F.col("session_end_utc").isNotNull(), F.col("session_end_utc"), F.col("duration_sec"),
-         *[F.col(c) for c in rest if c not in ("session_end_utc", "duration_sec")]],
-        rest)
+    if columns is None:
+        pref = [F.col("session_end_utc").isNotNull(), F.col("session_end_utc"),
+                F.col("duration_sec"),
+                *[F.col(c) for c in rest if c not in ("session_end_utc", "duration_sec")]]
+        keep = rest
+    else:
+        pref = [F.col("session_end_utc").isNotNull(), F.col("session_end_utc"),
+                F.col("duration_sec")]
+        needed = set(columns) | {"session_end_utc", "duration_sec", "session_start_utc"}
+        keep = [c for c in rest if c in needed]
+    out = pick_row(sessions, ["session_id"], pref, keep)
     return out.withColumn("session_day", utc_date("session_start_utc"))
 
 
-def events_once(events: DataFrame) -> DataFrame:
+def events_once(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per event_id: its earliest arrival, then the greatest other columns.
 
     ``event_type`` is trimmed and lower-cased; ``event_day`` is the UTC date
     of the event time.  Late and future-dated events are kept.
+
+    With ``columns``, only those columns (plus the key and the arrival time)
+    are read and shuffled, and ``event_day`` is added when the event time is
+    among them.  Rows sharing an event_id are copies in the event feed, so
+    the earliest arrival alone picks the same values: a KPI that needs four
+    columns then never moves the kilobyte-sized metadata.
     """
     rest = _rest(GAME_EVENTS, "event_id")
-    pref = [_newest_first("received_at_utc"), *[F.col(c) for c in rest if c != "received_at_utc"]]
-    out = pick_row(events, ["event_id"], pref, rest)
-    return (out.withColumn("event_type", F.lower(F.trim(F.col("event_type"))))
-            .withColumn("event_day", utc_date("event_time_utc")))
-
-
-def purchases_once(purchases: DataFrame) -> DataFrame:
+    if columns is None:
+        pref = [_newest_first("received_at_utc"),
+                *[F.col(c) for c in rest if c != "received_at_utc"]]
+        keep = rest
+    else:
+        pref = [_newest_first("received_at_utc")]
+        keep = [c for c in rest if c in set(columns) | {"received_at_utc"}]
+    out = pick_row(events, ["event_id"], pref, keep)
+    if "event_type" in keep:
+        out = out.withColumn("event_type", F.lower(F.trim(F.col("event_type"))))
+    if "event_time_utc" in keep:
+        out = out.withColumn("event_day", utc_date("event_time_utc"))
+    return out
+
+
+def purchases_once(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per purchase_id as revenue counts it.
 
     Rows with a NULL id or time are ignored.  When an id's rows differ, the
     earliest ``purchase_time_utc`` wins, then the smallest known
-    ``price_eur``.
+    ``price_eur``.  With ``columns``, only those (plus the key, time, price
+    and player) are carried; rows sharing a purchase_id are copies in the
+    purchase feed, so the result is the same.
     """
     rest = _rest(PURCHASES, "purchase_id")
-    pref = [F.col("purchase_time_utc"), F.col("price_eur").isNull(), F.col("price_eur"),
-            *[F.col(c) for c in rest if c not in ("purchase_time_utc", "price_eur")]]
+    pref = [F.col("purchase_time_utc"), F.col("price_eur").isNull(), F.col("price_eur")]
+    if columns is None:
+        pref += [F.col(c) for c in rest if c not in ("purchase_time_utc", "price_eur")]
+        keep = rest
+    else:
+        needed = set(columns) | {"purchase_time_utc", "price_eur", "player_id"}
+        keep = [c for c in rest if c in needed]
     valid = purchases.where(F.col("purchase_time_utc").isNotNull())
-    return pick_row(valid, ["purchase_id"], pref, rest, largest=False)
+    return pick_row(valid, ["purchase_id"], pref, keep, largest=False)
 
 
 def ingested_purchases(purchases: DataFrame) -> DataFrame:

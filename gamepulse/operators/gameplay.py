@@ -20,6 +20,9 @@ from gamepulse.operators.cleaning import (events_once, merged_players, merged_se
 from gamepulse.sources.tables import GameData
 
 EUR = 100.0  # cents per euro
+# Event columns a finished-match summary needs.
+MATCH_COLUMNS = ["player_id", "session_id", "event_time_utc", "event_type", "game_mode",
+                 "match_outcome", "level", "match_id", "soft_delta"]
 
 
 def _norm(c: str) -> Column:
@@ -28,7 +31,7 @@ def _norm(c: str) -> Column:
 
 def session_lengths(sessions: DataFrame) -> DataFrame:
     """Sessions started, sessions closed, total and mean duration per UTC start day."""
-    merged = merged_sessions(sessions)
+    merged = merged_sessions(sessions, [])
     out = merged.groupBy(day_text("session_day").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count("duration_sec").alias("closed_sessions"),
@@ -44,7 +47,7 @@ def duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame
     ``percentile_approx`` keeps a bounded sketch per day; a rank error of
     1/``accuracy`` stays well inside one percent.
     """
-    closed = merged_sessions(sessions).where(F.col("duration_sec").isNotNull())
+    closed = merged_sessions(sessions, []).where(F.col("duration_sec").isNotNull())
     out = closed.groupBy(day_text("session_day").alias("day")).agg(
         F.count(F.lit(1)).alias("closed_sessions"),
         F.percentile_approx("duration_sec", [0.5, 0.9, 0.99], accuracy).alias("q"))
@@ -71,7 +74,7 @@ def finished_matches(events: DataFrame) -> DataFrame:
 
 def outcome_rates(events: DataFrame) -> DataFrame:
     """Finished matches and win, loss and draw rates per game mode."""
-    m = finished_matches(events_once(events))
+    m = finished_matches(events_once(events, MATCH_COLUMNS))
     out = m.groupBy("game_mode").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("match_outcome") == "win").alias("wins"),
@@ -82,7 +85,7 @@ def outcome_rates(events: DataFrame) -> DataFrame:
 
 def currency_balances(events: DataFrame) -> DataFrame:
     """Soft currency earned, spent and bought, and net hard currency, per player."""
-    ev = events_once(events)
+    ev = events_once(events, ["player_id", "soft_delta", "soft_currency_purchased", "hard_delta"])
 
     def total(expr):
         return F.coalesce(F.sum(expr), F.lit(0)).cast("long")
@@ -101,10 +104,13 @@ def currency_balances(events: DataFrame) -> DataFrame:
 def grant_reconciliation(purchases: DataFrame, events: DataFrame) -> DataFrame:
     """Currency purchases should have granted against what store-grant events granted."""
     qty = F.coalesce(F.col("quantity"), F.lit(1))
-    expected = purchases_once(purchases).groupBy("player_id").agg(
+    expected = purchases_once(
+        purchases, ["quantity", "grants_soft_amount", "grants_hard_amount"]).groupBy("player_id").agg(
         F.sum(F.col("grants_soft_amount") * qty).alias("expected_soft"),
         F.sum(F.col("grants_hard_amount") * qty).alias("expected_hard"))
-    granted = (events_once(events).where(F.col("event_type") == "store_grant")
+    granted = (events_once(events, ["player_id", "event_type", "soft_currency_purchased",
+                                    "hard_delta"])
+               .where(F.col("event_type") == "store_grant")
                .groupBy("player_id").agg(F.sum("soft_currency_purchased").alias("granted_soft"),
                                          F.sum("hard_delta").alias("granted_hard")))
     out = expected.join(granted, "player_id", "full")
@@ -116,8 +122,8 @@ def grant_reconciliation(purchases: DataFrame, events: DataFrame) -> DataFrame:
 
 def lateness(events: DataFrame) -> DataFrame:
     """Per event day: events, over an hour late, over a day late, future-dated, max delay."""
-    ev = events_once(events).where(F.col("event_time_utc").isNotNull()
-                                   & F.col("received_at_utc").isNotNull())
+    ev = events_once(events, ["event_time_utc"]).where(F.col("event_time_utc").isNotNull()
+                                                       & F.col("received_at_utc").isNotNull())
     delay = epoch_micros("received_at_utc") - epoch_micros("event_time_utc")
     ev = ev.select("event_day", delay.alias("delay_us"))
     return (ev.groupBy("event_day").agg(
@@ -167,16 +173,17 @@ def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def daily_player_summary(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per player and UTC day with play, match, currency and purchase totals."""
-    s = merged_sessions(sessions).groupBy("player_id", F.col("session_day").alias("day")).agg(
+    s = merged_sessions(sessions, ["player_id"]).groupBy("player_id", F.col("session_day").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("duration_sec").alias("play_sec"))
-    ev = events_once(events)
+    ev = events_once(events, ["player_id", "event_time_utc", "event_type", "match_id",
+                              "match_outcome", "soft_delta"])
     is_end = F.col("event_type") == "match_end"
     e = ev.groupBy("player_id", F.col("event_day").alias("day")).agg(
         F.count_distinct(F.when(is_end, F.col("match_id"))).alias("matches"),
         F.count_distinct(F.when(is_end & (_norm("match_outcome") == "win"), F.col("match_id")))
         .alias("wins"),
         F.sum(F.when(F.col("soft_delta") > 0, F.col("soft_delta"))).alias("soft_earned"))
-    p = purchases_once(purchases).groupBy("player_id", utc_date("purchase_time_utc").alias("day")).agg(
+    p = purchases_once(purchases, []).groupBy("player_id", utc_date("purchase_time_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("price_eur").alias("cents"))
     out = s.join(e, ["player_id", "day"], "full").join(p, ["player_id", "day"], "full")
     zero = F.lit(0)
@@ -193,7 +200,7 @@ def daily_player_summary(sessions: DataFrame, events: DataFrame, purchases: Data
 
 def version_adoption(sessions: DataFrame, releases: DataFrame) -> DataFrame:
     """Daily share of sessions per client version and days since that version's release."""
-    merged = merged_sessions(sessions)
+    merged = merged_sessions(sessions, ["client_version"])
     per = merged.groupBy("session_day", "client_version").agg(F.count(F.lit(1)).alias("sessions"))
     day_total = F.sum("sessions").over(Window.partitionBy("session_day"))
     rel = releases.groupBy("client_version").agg(
@@ -207,9 +214,10 @@ def version_adoption(sessions: DataFrame, releases: DataFrame) -> DataFrame:
 
 def session_player_mismatch(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events whose session exists but belongs to another player."""
-    ev = events_once(events).where(F.col("session_id").isNotNull()).select(
+    ev = events_once(events, ["player_id", "session_id"]).where(F.col("session_id").isNotNull()).select(
         "event_id", F.col("player_id").alias("event_player_id"), "session_id")
-    ss = merged_sessions(sessions).select("session_id", F.col("player_id").alias("session_player_id"))
+    ss = merged_sessions(sessions, ["player_id"]).select(
+        "session_id", F.col("player_id").alias("session_player_id"))
     return (ev.join(ss, "session_id")
             .where(~F.col("event_player_id").eqNullSafe(F.col("session_player_id")))
             .select("event_id", "event_player_id", "session_id", "session_player_id"))
@@ -322,7 +330,8 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 def sessionize_events_by_gap(spark: SparkSession, root: str) -> DataFrame:
     """Play sessions rebuilt from events with a 30-minute gap."""
-    return gap_windows(events_once(GameData(spark, root).game_events), 1800)
+    events = GameData(spark, root).game_events
+    return gap_windows(events_once(events, ["player_id", "event_time_utc", "match_id"]), 1800)
 
 
 def player_daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -18,19 +18,6 @@ from gamepulse.operators.cleaning import purchases_once
 from gamepulse.sources.tables import read_table
 
 
-def player_days(sessions: DataFrame) -> DataFrame:
-    """Distinct ``(player_id, day)`` pairs of session starts (UTC dates)."""
-    return (sessions.where(F.col("player_id").isNotNull() & F.col("session_start_utc").isNotNull())
-            .select("player_id", utc_date("session_start_utc").alias("day"))
-            .distinct())
-
-
-def _active(pdays: DataFrame, label, name: str, value: str) -> DataFrame:
-    return (pdays.groupBy(label.alias(name))
-            .agg(F.count_distinct("player_id").alias(value))
-            .orderBy(name))
-
-
 def dau(sessions: DataFrame) -> DataFrame:
     """``day, dau``: distinct players with a session starting on each UTC day."""
     valid = sessions.where(F.col("player_id").isNotNull() & F.col("session_start_utc").isNotNull())
@@ -61,7 +48,7 @@ def daily_revenue_of(purchases: DataFrame) -> DataFrame:
     Each purchase counts once.  Cents are summed as integers and divided
     only at the end, so no rounding error accumulates.
     """
-    once = purchases_once(purchases)
+    once = purchases_once(purchases, [])
     return (once.groupBy(day_text(utc_date("purchase_time_utc")).alias("day"))
             .agg((F.sum("price_eur").cast("double") / F.lit(100.0)).alias("revenue_eur"))
             .orderBy("day"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions import day_text, unit_hash, utc_date
 from gamepulse.operators.cleaning import (events_once, first_session_day, merged_players,
                                           merged_sessions, purchases_once)
-from gamepulse.operators.gameplay import finished_matches
+from gamepulse.operators.gameplay import MATCH_COLUMNS, finished_matches
 from gamepulse.operators.enrich import calendar_factors
 from gamepulse.operators.kpis import dau
 from gamepulse.session import checkpoint_root
@@ -46,14 +46,14 @@ def early_features(players: DataFrame, sessions: DataFrame, events: DataFrame,
 
     # Every source is first folded to one row per player and day, so the
     # cohort join never carries raw rows (the load-test account stays small).
-    s = window_rows(merged_sessions(sessions).groupBy("player_id", "session_day").agg(
+    s = window_rows(merged_sessions(sessions, ["player_id"]).groupBy("player_id", "session_day").agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration_sec").alias("sec")), "session_day").groupBy(
         "player_id").agg(
         F.sum("n").alias("sessions"),
         F.count(F.lit(1)).alias("active_days"),
         F.coalesce(F.sum("sec"), F.lit(0)).alias("play_sec"),
         F.max(F.datediff("session_day", "first_day")).alias("last_active_offset"))
-    ev = events_once(events)
+    ev = events_once(events, MATCH_COLUMNS + ["hard_delta"])
     e = window_rows(ev.groupBy("player_id", "event_day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("event_type") == "level_up").alias("ups"),
@@ -65,7 +65,7 @@ def early_features(players: DataFrame, sessions: DataFrame, events: DataFrame,
     m = window_rows(finished_matches(ev).groupBy("player_id", utc_date("end_time").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("match_outcome") == "win").alias("w")),
         "d").groupBy("player_id").agg(F.sum("n").alias("matches"), F.sum("w").alias("wins"))
-    p = window_rows(purchases_once(purchases).groupBy(
+    p = window_rows(purchases_once(purchases, []).groupBy(
         "player_id", utc_date("purchase_time_utc").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("price_eur").alias("c")), "d").groupBy(
         "player_id").agg(F.sum("n").alias("purchases"),
@@ -128,7 +128,7 @@ def payer_propensity(players, sessions, events, purchases,
     """Probability that a player purchases on days 8 to 60 after first play."""
     cohort = first_session_day(sessions).where(F.col("first_day") <= F.to_date(F.lit(last_first_day)))
     feats = early_features(players, sessions, events, purchases, cohort)
-    bought = purchases_once(purchases).select("player_id", utc_date("purchase_time_utc").alias("d"))
+    bought = purchases_once(purchases, []).select("player_id", utc_date("purchase_time_utc").alias("d"))
     offset = F.datediff("d", "first_day")
     payers = (bought.join(cohort, "player_id").where(offset.between(7, 59))
               .select("player_id").distinct().withColumn("_paid", F.lit(True)))
@@ -138,11 +138,11 @@ def payer_propensity(players, sessions, events, purchases,
 
 def engagement_clusters(sessions: DataFrame, events: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     """K-means engagement segments, named casual, midcore and heavy by centre intensity."""
-    s = merged_sessions(sessions).where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+    s = merged_sessions(sessions, ["player_id"]).where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("session_day").alias("active_days"),
         F.coalesce(F.sum("duration_sec"), F.lit(0)).alias("play_sec"))
-    m = finished_matches(events_once(events)).groupBy("player_id").agg(
+    m = finished_matches(events_once(events, MATCH_COLUMNS)).groupBy("player_id").agg(
         F.count(F.lit(1)).alias("matches"))
     feats = s.join(m, "player_id", "left").fillna(0, subset=["matches"])
     cols = ["sessions", "active_days", "play_sec", "matches"]
