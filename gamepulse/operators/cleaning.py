@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import epoch_micros, utc_date
-from gamepulse.sources.schemas import (EXPERIMENT_ASSIGNMENTS, GAME_EVENTS, PLAY_SESSIONS,
-                                       PLAYERS, PURCHASES, TableSpec)
+from gamepulse.sources.schemas import GAME_EVENTS, PLAY_SESSIONS, PLAYERS, PURCHASES, TableSpec
 
 
 def _newest_first(ts: str) -> Column:

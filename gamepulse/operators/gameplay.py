@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions import day_text, epoch_micros, utc_date
 from gamepulse.operators.cleaning import (events_once, merged_players, merged_sessions,
                                           purchases_once)
+from gamepulse.session import checkpoint_root
 from gamepulse.sources.tables import GameData
 
 EUR = 100.0  # cents per euro
@@ -252,17 +253,17 @@ def chunked_running(rows: DataFrame, part: list[str], order: list[str], chunk: C
 
     ``chunk`` must be non-decreasing in ``order`` (a day or hour of the
     ordering time).  Adds ``seq`` (1-based) and, with ``flag``, ``flags_before``.
+    The input is checkpointed once to the shared checkpoint folder, because
+    both the per-chunk totals and the per-row ranks read it.
     """
-    rows = rows.withColumn("_chunk", chunk)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.withColumn("_chunk", chunk).checkpoint()
     keys = part + ["_chunk"]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    rows = rows.withColumn("_local", F.row_number().over(w))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if flag:
-        rows = rows.withColumn("_fb", F.coalesce(F.sum(flag).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         aggs.append(F.sum(flag).alias("_f"))
     chunks = rows.groupBy(*keys).agg(*aggs)
+    # One row per chunk: ordering a part's chunks is cheap even for a hot part.
     cw = (Window.partitionBy(*part) if part else Window.partitionBy(F.lit(0))).orderBy("_chunk")
     before = cw.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_nb", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -270,7 +271,12 @@ def chunked_running(rows: DataFrame, part: list[str], order: list[str], chunk: C
     if flag:
         chunks = chunks.withColumn("_fbc", F.coalesce(F.sum("_f").over(before), F.lit(0)))
         cols.append("_fbc")
-    out = rows.join(chunks.select(*keys, *cols), keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = rows.withColumn("_local", F.row_number().over(w))
+    if flag:
+        out = out.withColumn("_fb", F.coalesce(F.sum(flag).over(
+            w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = out.join(chunks.select(*keys, *cols), keys)
     out = out.withColumn("seq", (F.col("_nb") + F.col("_local")).cast("long"))
     if flag:
         out = out.withColumn("flags_before", (F.col("_fbc") + F.col("_fb")).cast("long"))
