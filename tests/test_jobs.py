@@ -305,3 +305,19 @@ def test_spend_sample_against_brute_force(spark, root):
             want.add((sid, pid, seg))
     got = {tuple(r) for r in sampling.spend_stratified_sample(spark, root).collect()}
     assert got == want
+
+
+def test_streams_resume_from_checkpoint_when_new_files_arrive(spark, root):
+    src = fresh()
+    raw = read_table(spark, root, "play_sessions").withColumn(
+        "_piece", F.ntile(4).over(Window.orderBy("session_start_utc", "session_id")))
+    out = fresh()
+    for first, last in ((1, 2), (3, 4)):
+        for i in range(first, last + 1):
+            (raw.where(F.col("_piece") == i).drop("_piece").coalesce(1)
+             .write.mode("append").parquet(f"{src}/play_sessions"))
+        got = streaming.stream_dau(spark, src, out, max_files_per_trigger=1)
+    # The second run starts from the checkpoint and only reads the new files.
+    assert rows_of(got) == rows_of(kpis.daily_active_users(spark, root))
+    again = streaming.stream_dau(spark, src, out, max_files_per_trigger=1)
+    assert rows_of(again) == rows_of(got)
