@@ -52,11 +52,11 @@ def calendar_factors(daily: DataFrame, releases: DataFrame, day_col: str = "day"
 def scale_to_peak(df: DataFrame, col: str, peak: int, out: str = "scaled") -> DataFrame:
     """Rescale ``col`` so its maximum becomes ``peak``, rounding half to even.
 
-    The maximum is a one-row global aggregate joined back to every row.
+    The maximum is a scalar subquery: computed once, then read by every row.
     """
-    top = df.agg(F.max(col).alias("_max"))
-    scaled = F.bround(F.try_divide(F.lit(peak) * F.col(col).cast("double"), F.col("_max")), 0)
-    return df.crossJoin(top).withColumn(out, scaled.cast("long")).drop("_max")
+    top = df.agg(F.max(col)).scalar()
+    scaled = F.bround(F.try_divide(F.lit(peak) * F.col(col).cast("double"), top), 0)
+    return df.withColumn(out, scaled.cast("long"))
 
 
 def with_season(df: DataFrame, day_col: str, start: str = SEASON_START,

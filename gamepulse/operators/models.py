@@ -174,7 +174,7 @@ def forecast_dau(sessions: DataFrame, releases: DataFrame, train_until: str = "2
     release proximity, releases up to ``train_until`` only); a log-linear
     trend is fitted by least squares on the last ``history_days`` of that
     adjusted series and projected, then the multipliers are applied again.
-    The fit is two global aggregates, so nothing leaves the cluster.
+    The fit is a few scalar aggregates, so nothing leaves the cluster.
     """
     cutoff = F.to_date(F.lit(train_until))
     known = releases.where(utc_date("released_at_utc") <= cutoff)
@@ -184,15 +184,16 @@ def forecast_dau(sessions: DataFrame, releases: DataFrame, train_until: str = "2
     train = (daily.where((F.col("d") <= cutoff) & (F.col("d") >= lo) & (F.col("dau") > 0))
              .select(F.datediff("d", cutoff).cast("double").alias("t"),
                      F.log(F.col("dau") / F.col("factor")).alias("y")))
-    fit = train.agg(F.covar_samp("t", "y").alias("c"), F.var_samp("t").alias("v"),
-                    F.avg("t").alias("mt"), F.avg("y").alias("my"))
-    fit = fit.select(F.coalesce(F.try_divide("c", "v"), F.lit(0.0)).alias("slope"), "mt", "my")
+    slope = train.agg(F.coalesce(F.try_divide(F.covar_samp("t", "y"), F.var_samp("t")),
+                                 F.lit(0.0))).scalar()
+    mean_t = train.agg(F.avg("t")).scalar()
+    mean_y = train.agg(F.avg("y")).scalar()
     spark = sessions.sparkSession
     horizon = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)),
                                                          F.to_date(F.lit(end)))).alias("d"))
-    horizon = calendar_factors(horizon, known, "d").crossJoin(fit)
+    horizon = calendar_factors(horizon, known, "d")
     t = F.datediff("d", cutoff).cast("double")
-    level = F.exp(F.col("my") + F.col("slope") * (t - F.col("mt"))) * F.col("factor")
+    level = F.exp(mean_y + slope * (t - mean_t)) * F.col("factor")
     actual = daily.select("d", F.col("dau").alias("dau_actual"))
     return (horizon.join(actual, "d", "left")
             .select(day_text("d").alias("day"), F.greatest(level, F.lit(0.0)).alias("dau_forecast"),
