@@ -139,11 +139,12 @@ def lateness(events: DataFrame) -> DataFrame:
 def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Rebuild play sessions from events: a gap over ``gap_seconds`` starts a new window.
 
-    One pass: events are ordered only inside ``(player, hour)`` chunks, where
-    a lag marks gaps, and folded into local windows (start, end, events,
-    match ids).  Local windows are few per player (at most one per gap
-    length), so a per-player lag over them joins local windows across hour
-    boundaries and a running sum numbers the final windows.
+    Events are ordered only inside ``(player, hour)`` chunks, where a lag
+    marks gaps, and folded into local windows.  Local windows are few per
+    player (at most one per gap length), so a per-player lag over them joins
+    local windows across hour boundaries and a running sum numbers the final
+    windows.  Distinct matches are counted by aggregation, never by
+    collecting ids into one row, so an endless bot window stays distributed.
     """
     ev = (events.where(F.col("event_time_utc").isNotNull() & F.col("player_id").isNotNull())
           .select("player_id", "event_time_utc", "match_id",
@@ -155,9 +156,10 @@ def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ev = ev.withColumn("_new", F.when(prev.isNull() | (t - prev > gap_us), 1).otherwise(0))
     ev = ev.withColumn("local_no", F.sum("_new").over(
         in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Both uses of ``ev`` read the same columns, so Spark shares its shuffle.
     local = ev.groupBy("player_id", "chunk", "local_no").agg(
         F.min("event_time_utc").alias("start"), F.max("event_time_utc").alias("end"),
-        F.count(F.lit(1)).alias("events"), F.collect_set("match_id").alias("mids"))
+        F.count(F.lit(1)).alias("events"), F.count("match_id").alias("_match_rows"))
     by_player = Window.partitionBy("player_id").orderBy("start")
     prev_end = F.lag("end").over(by_player)
     local = local.withColumn("_new", F.when(
@@ -165,11 +167,17 @@ def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .otherwise(0))
     local = local.withColumn("gid", F.sum("_new").over(
         by_player.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (local.groupBy("player_id", "gid").agg(
+    windows = local.groupBy("player_id", "gid").agg(
         F.min("start").alias("window_start"), F.max("end").alias("window_end"),
-        F.sum("events").cast("long").alias("events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("mids")))).cast("long").alias("matches"))
-        .select("player_id", "window_start", "window_end", "events", "matches"))
+        F.sum("events").cast("long").alias("events"))
+    matches = (ev.where(F.col("match_id").isNotNull())
+               .select("player_id", "chunk", "local_no", "match_id").distinct()
+               .join(local.select("player_id", "chunk", "local_no", "gid"),
+                     ["player_id", "chunk", "local_no"])
+               .groupBy("player_id", "gid").agg(F.count_distinct("match_id").alias("matches")))
+    return (windows.join(matches, ["player_id", "gid"], "left")
+            .select("player_id", "window_start", "window_end", "events",
+                    F.coalesce("matches", F.lit(0)).cast("long").alias("matches")))
 
 
 def daily_player_summary(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
