@@ -154,19 +154,21 @@ def gap_windows(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     in_chunk = Window.partitionBy("player_id", "chunk").orderBy("event_time_utc")
     prev = F.lag(t).over(in_chunk)
     ev = ev.withColumn("_new", F.when(prev.isNull() | (t - prev > gap_us), 1).otherwise(0))
+    checkpoint_root(events.sparkSession)
+    # Both the windows and the match counts read these rows; a checkpoint on
+    # the shared folder computes them once and cuts the lineage.
     ev = ev.withColumn("local_no", F.sum("_new").over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Both uses of ``ev`` read the same columns, so Spark shares its shuffle.
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_new").checkpoint()
     local = ev.groupBy("player_id", "chunk", "local_no").agg(
         F.min("event_time_utc").alias("start"), F.max("event_time_utc").alias("end"),
-        F.count(F.lit(1)).alias("events"), F.count("match_id").alias("_match_rows"))
+        F.count(F.lit(1)).alias("events"))
     by_player = Window.partitionBy("player_id").orderBy("start")
     prev_end = F.lag("end").over(by_player)
     local = local.withColumn("_new", F.when(
         prev_end.isNull() | (epoch_micros("start") - epoch_micros(prev_end) > gap_us), 1)
         .otherwise(0))
     local = local.withColumn("gid", F.sum("_new").over(
-        by_player.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        by_player.rowsBetween(Window.unboundedPreceding, Window.currentRow))).checkpoint()
     windows = local.groupBy("player_id", "gid").agg(
         F.min("start").alias("window_start"), F.max("end").alias("window_end"),
         F.sum("events").cast("long").alias("events"))
