@@ -53,7 +53,10 @@ def early_features(players: DataFrame, sessions: DataFrame, events: DataFrame,
         F.count(F.lit(1)).alias("active_days"),
         F.coalesce(F.sum("sec"), F.lit(0)).alias("play_sec"),
         F.max(F.datediff("session_day", "first_day")).alias("last_active_offset"))
-    ev = events_once(events, MATCH_COLUMNS + ["hard_delta"])
+    # Event counts and match counts both read the deduplicated events; the
+    # checkpoint runs that shuffle once.
+    checkpoint_root(events.sparkSession)
+    ev = events_once(events, MATCH_COLUMNS + ["hard_delta"]).checkpoint()
     e = window_rows(ev.groupBy("player_id", "event_day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("event_type") == "level_up").alias("ups"),
