@@ -143,9 +143,3 @@ def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jfinal):
         raise OSError(f"could not publish {final}")
     return final
-
-
-def row_count_column(df: DataFrame, name: str) -> DataFrame:
-    """One row ``(table_name, row_count)`` counting every row of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count")
