@@ -25,19 +25,20 @@ KPI_TABLES = ("dau_daily", "wau_weekly", "mau_monthly", "revenue_daily", "ab_ret
 
 
 def export_kpis(spark: SparkSession, root: str, publish_root: str,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", unique_keys: bool = False) -> DataFrame:
     """Compute the five dashboard KPIs and publish each as a table under ``publish_root``.
 
     Sessions are scanned once: the narrow projection every KPI needs
     (session, player, start) is persisted and shared.  ``fmt`` is
-    ``parquet`` or ``csv``.  Returns ``table_name, row_count`` of the
-    written tables.
+    ``parquet`` or ``csv``.  ``unique_keys`` says the input tables hold one
+    row per key (a validated load), so no per-key deduplication runs.
+    Returns ``table_name, row_count`` of the written tables.
     """
-    sessions = (read_table(spark, root, "play_sessions")
+    sessions = (read_table(spark, root, "play_sessions", unique_keys=unique_keys)
                 .select("session_id", "player_id", "session_start_utc")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    purchases = read_table(spark, root, "purchases")
-    assignments = read_table(spark, root, "experiment_assignments")
+    purchases = read_table(spark, root, "purchases", unique_keys=unique_keys)
+    assignments = read_table(spark, root, "experiment_assignments", unique_keys=unique_keys)
     results = {
         "dau_daily": dau(sessions),
         "wau_weekly": wau(sessions),
@@ -111,7 +112,7 @@ def refresh(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     loaded = f"{warehouse.rstrip('/')}/loaded"
     kpis = f"{warehouse.rstrip('/')}/kpis"
     load_tables(spark, root, loaded)
-    export_kpis(spark, loaded, kpis)
+    export_kpis(spark, loaded, kpis, unique_keys=True)
     return build_dashboard(spark, kpis)
 
 

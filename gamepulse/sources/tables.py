@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gamepulse.session import use_utc
@@ -46,8 +47,13 @@ def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise FileNotFoundError(f"table {name!r} is not stored under {root}")
 
 
+# Column metadata flag marking a key whose values are known to be unique.
+UNIQUE_KEY = "unique_key"
+
+
 def read_table(spark: SparkSession, root: str, name: str,
-               spec: TableSpec | None = None, fmt: str = "parquet") -> DataFrame:
+               spec: TableSpec | None = None, fmt: str = "parquet",
+               unique_keys: bool = False) -> DataFrame:
     """Scan a stored table by name with its declared schema.
 
     Game tables and published KPI tables are both declared.  ``fmt`` is
@@ -55,6 +61,10 @@ def read_table(spark: SparkSession, root: str, name: str,
     unchanged, repeats included.  Columns that a partitioned layout adds
     (such as ``session_day``) are not part of the declared schema and are
     dropped; the declared order is kept.
+
+    ``unique_keys=True`` declares that the table holds one row per key (as
+    the validated load writes it).  The key columns then carry that fact as
+    column metadata, and the per-key row choice skips its shuffle.
     """
     use_utc(spark)
     spec = spec or spec_of(name)
@@ -68,7 +78,11 @@ def read_table(spark: SparkSession, root: str, name: str,
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], spec.schema)
         raise
-    return df.select(*spec.column_names)
+    if not unique_keys:
+        return df.select(*spec.column_names)
+    marker = {UNIQUE_KEY: ",".join(spec.key)}
+    return df.select(*[F.col(c).alias(c, metadata=marker) if c in spec.key else F.col(c)
+                       for c in spec.column_names])
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
@@ -80,14 +94,16 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
 class GameData:
     """Lazy handles on the tables of one data set folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, unique_keys: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.unique_keys = unique_keys
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name,
+                                           unique_keys=self.unique_keys)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -321,3 +323,21 @@ def test_streams_resume_from_checkpoint_when_new_files_arrive(spark, root):
     assert rows_of(got) == rows_of(kpis.daily_active_users(spark, root))
     again = streaming.stream_dau(spark, src, out, max_files_per_trigger=1)
     assert rows_of(again) == rows_of(got)
+
+
+def test_unique_key_tables_skip_deduplication(spark, root):
+    loaded = fresh()
+    loading.load_game_tables(spark, root, loaded)
+    plain = fresh()
+    marked = fresh()
+    publish.export_kpis(spark, loaded, plain)
+    publish.export_kpis(spark, loaded, marked, unique_keys=True)
+    for name in publish.KPI_TABLES:
+        assert rows_of(read_table(spark, marked, name)) == rows_of(read_table(spark, plain, name))
+    sessions = read_table(spark, loaded, "play_sessions", unique_keys=True)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        merged_sessions(sessions).explain()
+    assert "Window" not in buffer.getvalue()
+    assert rows_of(merged_sessions(sessions)) == rows_of(
+        merged_sessions(read_table(spark, loaded, "play_sessions")))
