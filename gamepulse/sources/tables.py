@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_entries(spark: SparkSession, root: str) -> list[str]:
     """Names of the entries directly under ``root`` (files and folders)."""
     fs, jpath = _fs(spark, root)
