@@ -341,3 +341,18 @@ def test_unique_key_tables_skip_deduplication(spark, root):
     assert "Window" not in buffer.getvalue()
     assert rows_of(merged_sessions(sessions)) == rows_of(
         merged_sessions(read_table(spark, loaded, "play_sessions")))
+
+
+def test_failed_publish_leaves_the_earlier_table(spark, root):
+    from gamepulse.sources.tables import publish_atomically
+    out = fresh()
+    good = spark.range(5).withColumnRenamed("id", "n")
+    publish_atomically(spark, good, out, "numbers")
+    failing = spark.range(5).select(
+        F.when(F.col("id") == 3, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("id"))
+        .alias("n"))
+    with pytest.raises(Exception):
+        publish_atomically(spark, failing, out, "numbers")
+    assert sorted(r.n for r in spark.read.parquet(f"{out}/numbers").collect()) == [0, 1, 2, 3, 4]
+    publish_atomically(spark, spark.range(2).withColumnRenamed("id", "n"), out, "numbers")
+    assert sorted(r.n for r in spark.read.parquet(f"{out}/numbers").collect()) == [0, 1]
