@@ -118,3 +118,18 @@ def test_with_season_and_sequence_ids(spark):
                                     ["k"], F.floor(F.col("k") / 50), "n")
     assert sorted(r.n for r in ids.collect()) == list(range(1, 501))
     assert all(r.n == r.k + 1 for r in ids.collect())
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.integers(min_value=-(2 ** 63), max_value=2 ** 63 - 1), min_size=1, max_size=8),
+       st.sampled_from(["quota", "spend", "teams", "split", "engagement", "shop_pricing_v1"]))
+def test_unit_hash_equals_md5_rule(spark, keys, salt):
+    import hashlib
+
+    from gamepulse.functions import unit_hash
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    got = {r.k: r.u for r in df.select("k", unit_hash(salt, "k").alias("u")).collect()}
+    for k in keys:
+        want = int(hashlib.md5(f"{salt}:{k}".encode()).hexdigest()[:8], 16) / 2 ** 32
+        assert got[k] == pytest.approx(want, abs=1e-15)
+        assert 0.0 <= got[k] < 1.0
