@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions import utc_date
 from gamepulse.operators.cleaning import merged_players
+from gamepulse.operators.joins import lookup_join
 from gamepulse.operators.kpis import dau
 from gamepulse.sources.tables import GameData
 
@@ -76,11 +77,15 @@ def signup_seasons(players: DataFrame, start: str = SEASON_START,
 
 
 def with_player_attrs(facts: DataFrame, players: DataFrame) -> DataFrame:
-    """Copy the clean player country and platform onto fact rows (repeats kept)."""
+    """Copy the clean player country and platform onto fact rows (repeats kept).
+
+    A player with a large share of the rows (the load-test account) is joined
+    by broadcast of its one dimension row, so no task receives all of them.
+    """
     dims = merged_players(players).select(
         "player_id", F.col("country_code").alias("player_country"),
         F.col("platform").alias("player_platform"))
-    return facts.join(dims, "player_id", "left")
+    return lookup_join(facts, dims, "player_id")
 
 
 def session_times(local: DataFrame) -> DataFrame:

@@ -133,3 +133,17 @@ def test_unit_hash_equals_md5_rule(spark, keys, salt):
         want = int(hashlib.md5(f"{salt}:{k}".encode()).hexdigest()[:8], 16) / 2 ** 32
         assert got[k] == pytest.approx(want, abs=1e-15)
         assert 0.0 <= got[k] < 1.0
+
+
+def test_lookup_join_with_a_hot_key_equals_a_plain_join(spark):
+    from gamepulse.operators.joins import hot_keys, lookup_join
+    # Made-up facts: key 7 holds most rows, key 9 has no dimension row, one key is NULL.
+    facts = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 != 0, F.lit(7)).when(F.col("id") == 3, F.lit(None))
+        .when(F.col("id") == 6, F.lit(9)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("row"))
+    dims = spark.range(0, 50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("attr"))
+    assert [r.k for r in hot_keys(facts, "k").collect()] == [7]
+    want = rows_of(facts.join(dims, "k", "left").select("row", "k", "attr"))
+    got = rows_of(lookup_join(facts, dims, "k").select("row", "k", "attr"))
+    assert got == want
