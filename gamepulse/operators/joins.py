@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.session import checkpoint_root
+
 DEFAULT_HOT_SHARE = 0.01
 
 
@@ -25,8 +27,13 @@ def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -
 
 def lookup_join(facts: DataFrame, dims: DataFrame, key: str,
                 hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """``facts`` left-joined to ``dims`` on ``key``; ``dims`` has one row per key."""
-    hot = hot_keys(facts, key, hot_share)
+    """``facts`` left-joined to ``dims`` on ``key``; ``dims`` has one row per key.
+
+    The hot-key set is computed once and checkpointed; the three uses below
+    read that small table.
+    """
+    checkpoint_root(facts.sparkSession)
+    hot = hot_keys(facts, key, hot_share).checkpoint()
     hot_dims = dims.join(F.broadcast(hot), key, "left_semi")
     hot_rows = facts.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_dims), key, "left")
     other_rows = facts.join(F.broadcast(hot), key, "left_anti").join(dims, key, "left")
