@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions import day_text, epoch_micros, utc_date
 from gamepulse.operators.cleaning import (events_once, merged_players, merged_sessions,
                                           purchases_once)
+from gamepulse.operators.joins import bounded_broadcast
 from gamepulse.session import checkpoint_root
 from gamepulse.sources.tables import GameData
 
@@ -224,14 +225,29 @@ def version_adoption(sessions: DataFrame, releases: DataFrame) -> DataFrame:
 
 
 def session_player_mismatch(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Events whose session exists but belongs to another player."""
-    ev = events_once(events, ["player_id", "session_id"]).where(F.col("session_id").isNotNull()).select(
-        "event_id", F.col("player_id").alias("event_player_id"), "session_id")
+    """Events whose session exists but belongs to another player.
+
+    The check runs on distinct ``(session, event player)`` pairs, so a
+    session with millions of events is one row; only the few mismatched
+    pairs are joined back to the event rows, by broadcast when their counted
+    number is small.
+    """
+    checkpoint_root(events.sparkSession)
+    ev = (events_once(events, ["player_id", "session_id"]).where(F.col("session_id").isNotNull())
+          .select("event_id", F.col("player_id").alias("event_player_id"), "session_id")
+          .checkpoint())
     ss = merged_sessions(sessions, ["player_id"]).select(
         "session_id", F.col("player_id").alias("session_player_id"))
-    return (ev.join(ss, "session_id")
-            .where(~F.col("event_player_id").eqNullSafe(F.col("session_player_id")))
-            .select("event_id", "event_player_id", "session_id", "session_player_id"))
+    pairs = ev.select("session_id", "event_player_id").distinct()
+    bad = (pairs.join(ss, "session_id")
+           .where(~F.col("event_player_id").eqNullSafe(F.col("session_player_id")))
+           .select(F.col("session_id").alias("_s"), F.col("event_player_id").alias("_p"),
+                   "session_player_id")
+           .checkpoint())
+    side = bounded_broadcast(bad)
+    cond = (ev["session_id"] == side["_s"]) & ev["event_player_id"].eqNullSafe(side["_p"])
+    return ev.join(side, cond).select("event_id", "event_player_id", "session_id",
+                                      "session_player_id")
 
 
 def dau_by_segment(sessions: DataFrame, players: DataFrame) -> DataFrame:

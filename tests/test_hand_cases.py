@@ -284,3 +284,20 @@ def test_significance_pools_control_spellings(spark):
     z = 0.1 / (p * (1 - p) * (1 / 100 + 1 / 100)) ** 0.5
     assert r.z == pytest.approx(z)
     assert r.p_value == pytest.approx(0.102470, abs=1e-6)
+
+
+def test_session_player_mismatch_finds_planted_rows(spark):
+    from gamepulse.operators.gameplay import session_player_mismatch
+    from gamepulse.sources.schemas import GAME_EVENTS
+
+    def event(eid, player, session):
+        return (eid, player, session, ts("2025-01-01 10:00:00"), "match_start") + (None,) * 8 + (
+            ts("2025-01-01 10:00:01"),)
+
+    events = spark.createDataFrame(
+        [event(1, 1, 10), event(2, 2, 10), event(3, 2, 10), event(4, None, 10), event(5, 1, None),
+         event(6, 1, 99), event(2, 2, 10)], GAME_EVENTS.schema)
+    sessions = spark.createDataFrame([(10, 1, ts("2025-01-01 09:00:00")) + (None,) * 8],
+                                     PLAY_SESSIONS.schema)
+    got = sorted(tuple(r) for r in session_player_mismatch(events, sessions).collect())
+    assert got == [(2, 2, 10, 1), (3, 2, 10, 1), (4, None, 10, 1)]
