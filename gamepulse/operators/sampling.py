@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from gamepulse.functions import day_text, unit_hash, utc_date
 from gamepulse.operators.cleaning import session_activity
 from gamepulse.operators.gameplay import chunked_running
+from gamepulse.operators.joins import lookup_join
 from gamepulse.operators.revenue import lifetime_spend
+from gamepulse.session import checkpoint_root
 from gamepulse.sources.tables import GameData
 
 # Default experiment: variant shares of the pricing test, in order.
@@ -135,10 +137,13 @@ def stratified_sessions(sessions: DataFrame, players: DataFrame, purchases: Data
     # No segment keeps a session whose hash is at or above the largest rate,
     # so those rows are dropped before they meet the player table.
     top = max(float(v) for v in rates.values())
+    checkpoint_root(sessions.sparkSession)
     acts = (session_activity(sessions).select("session_id", "player_id")
-            .where(unit_hash(salt, "session_id") < F.lit(top)))
+            .where(unit_hash(salt, "session_id") < F.lit(top)).checkpoint())
     segs = spend_segments(players, purchases)
-    joined = acts.join(segs, "player_id", "left").withColumn(
+    # The load-test account's sessions would all meet its one segment row in
+    # one task; the lookup join broadcasts such hot players instead.
+    joined = lookup_join(acts, segs, "player_id").withColumn(
         "spend_segment", F.coalesce("spend_segment", F.lit("nonpayer")))
     rate = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(float(v)))])
     return (joined.where(unit_hash(salt, "session_id") < F.coalesce(
