@@ -147,3 +147,26 @@ def test_lookup_join_with_a_hot_key_equals_a_plain_join(spark):
     want = rows_of(facts.join(dims, "k", "left").select("row", "k", "attr"))
     got = rows_of(lookup_join(facts, dims, "k").select("row", "k", "attr"))
     assert got == want
+
+
+def test_violation_summary_agrees_with_the_detailed_reports(spark):
+    root = data_dir("odd")
+    summary = {(r.check, r.table_name, r.column_name): r.violations
+               for r in quality.validate_all_tables(spark, root).collect()}
+    data = GameData(spark, root)
+    for r in quality.required_null_report(data).collect():
+        assert summary[("null", r.table_name, r.column_name)] == r.null_count
+    dups = {}
+    for r in quality.duplicate_key_report_of(data).collect():
+        dups[r.table_name] = dups.get(r.table_name, 0) + 1
+    for (check, table, _), n in summary.items():
+        if check == "duplicate_key":
+            assert n == dups.get(table, 0)
+    orphans = {}
+    for r in quality.orphan_report(data).collect():
+        orphans[(r.child_table, r.column_name)] = orphans.get((r.child_table, r.column_name), 0) + r.child_rows
+    for (check, table, column), n in summary.items():
+        if check == "orphan":
+            assert n == orphans.get((table, column), 0)
+    assert summary[("multiple_leader", "team_memberships", "is_leader")] == \
+        quality.multiple_leaders(data.team_memberships).count()
