@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamepulse.session import work_folder
+
 
 def read_corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """The stored table ``name`` of the corpus under ``root``."""
@@ -35,3 +37,14 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int,
         chosen = chosen | ((F.col(label) == F.lit(row[label]))
                            & (position < F.lit(per_class / row["count"])))
     return known.where(chosen)
+
+
+def small_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    Spark then knows its exact size and broadcasts it in joins only if it is
+    below the session's limit.  For tables with a row per source or shard.
+    """
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
