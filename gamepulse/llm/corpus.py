@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.session import work_folder
@@ -48,3 +48,25 @@ def small_table(df: DataFrame, label: str) -> DataFrame:
     path = work_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_next(docs: DataFrame, key: str, block_rows: int = 4096) -> tuple[DataFrame, Window]:
+    """``docs`` in blocks of neighbouring keys, each with the first row of the next block.
+
+    Over the returned window ``F.lead`` gives the row with the next key, after
+    the last one the first.  The added rows have ``_borrowed`` set; drop them
+    afterwards.  Blocks hold about ``block_rows`` rows, so no task sorts more.
+    A NULL key comes before all others.
+    """
+    low, high, rows = docs.agg(F.min(key), F.max(key), F.count(key)).first()
+    width = max(1, ((high or 0) - (low or 0) + 1) * block_rows // max(1, rows))
+    block = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    heads = docs.select(block.alias("_block"), F.col(key).alias("_head")).groupBy("_block").agg(
+        F.min("_head").alias("_head"))
+    order = Window.orderBy("_block")
+    last = Window.orderBy(F.desc("_block"))
+    heads = heads.select("_head", F.coalesce(F.lag("_block").over(order), F.first("_block").over(last)).alias("_into"))
+    borrowed = (docs.join(heads, F.col(key).eqNullSafe(F.col("_head")))
+                .select(*docs.columns, F.col("_into").alias("_block"), F.lit(True).alias("_borrowed")))
+    blocks = docs.select("*", block.alias("_block"), F.lit(False).alias("_borrowed")).union(borrowed)
+    return blocks, Window.partitionBy("_block").orderBy("_borrowed", key, *[c for c in docs.columns if c != key])

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from gamepulse.llm.corpus import read_corpus
 
 ROUNDS = 6
+#: For trials only: pseudonyms are traceable for anyone who knows the key.
+DEFAULT_KEY = "corpus-pseudonyms"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Candidates by kind, as they look from their first character on.
 EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
@@ -137,7 +139,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, F.when(concerned, joined).otherwise(F.col(text)))
 
 
-def pseudonymised_documents(spark: SparkSession, root: str, key: str = "corpus-pseudonyms") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Every document with pseudonyms in place of personal data.
 
     Give a secret ``key`` of your own to keep the pseudonyms untraceable.

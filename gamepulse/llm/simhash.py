@@ -144,6 +144,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return prints.join(least, "simhash").select(F.col("_key").alias(key), "simhash", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                         shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that with the smallest key.
+
+    Rows with equal keys but different texts are told apart by their texts.
+    """
+    marked = docs.select("*", F.xxhash64(text).alias("_hash"))
+    found = near_duplicates(marked.select(F.struct(key, "_hash").alias("_id"), text), "_id", text,
+                            shingle_words, distance)
+    kept = (found.where(F.col("_id") == F.col("component_id"))
+            .select(F.col(f"_id.{key}").alias("_kept"), F.col("_id._hash").alias("_kept_hash")).distinct())
+    return (marked.join(kept, F.col(key).eqNullSafe(F.col("_kept")) & (F.col("_hash") == F.col("_kept_hash")),
+                        "left_semi")
+            .dropDuplicates([key, "_hash"]).drop("_hash"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint in hex and its near-duplicate group."""
     found = near_duplicates(read_corpus(spark, root), shingle_words=3, distance=3)
