@@ -29,10 +29,9 @@ def signatures(text: Column) -> Column:
 
     A signature is an anchor with the next two content words, of which the
     second may follow up to two further anchors.  The first word of a text
-    counts as an anchor, so that short texts have a signature too.  Texts
-    without a word, NULL included, all have the same single one.
+    counts as an anchor, so only texts without a word, NULL included, have none.
     """
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
     def anchored(w: Column, i: Column, all_words: Column) -> Column:
         after = [F.get(all_words, i + k) for k in range(1, 5)]
