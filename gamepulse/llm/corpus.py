@@ -65,7 +65,8 @@ def with_next(docs: DataFrame, key: str, block_rows: int = 4096) -> tuple[DataFr
         F.min("_head").alias("_head"))
     order = Window.orderBy("_block")
     last = Window.orderBy(F.desc("_block"))
-    heads = heads.select("_head", F.coalesce(F.lag("_block").over(order), F.first("_block").over(last)).alias("_into"))
+    heads = small_table(heads.select("_head", F.coalesce(
+        F.lag("_block").over(order), F.first("_block").over(last)).alias("_into")), "block-heads")
     borrowed = (docs.join(heads, F.col(key).eqNullSafe(F.col("_head")))
                 .select(*docs.columns, F.col("_into").alias("_block"), F.lit(True).alias("_borrowed")))
     blocks = docs.select("*", block.alias("_block"), F.lit(False).alias("_borrowed")).union(borrowed)
