@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions import epoch_micros, utc_date
 from gamepulse.sources.schemas import GAME_EVENTS, PLAY_SESSIONS, PLAYERS, PURCHASES, TableSpec
-from gamepulse.sources.tables import UNIQUE_KEY
 
 
 def _newest_first(ts: str) -> Column:
@@ -30,25 +29,15 @@ def _newest_first(ts: str) -> Column:
     return -epoch_micros(F.col(ts))
 
 
-def has_unique_key(df: DataFrame, key: list[str]) -> bool:
-    """Whether ``df`` was read as holding one row per ``key`` (see ``read_table``)."""
-    fields = {f.name: f for f in df.schema.fields}
-    wanted = ",".join(key)
-    return all(k in fields and fields[k].metadata.get(UNIQUE_KEY) == wanted for k in key)
-
-
 def pick_row(df: DataFrame, key: list[str], preference: list[Column], columns: list[str],
              largest: bool = True) -> DataFrame:
     """One row per non-NULL ``key``: the row whose ``preference`` (then columns) is largest.
 
     ``columns`` lists the output columns other than the key, in output order.
     With ``largest=False`` the smallest row wins instead.  NULL sorts lowest
-    either way.  A table read as holding unique keys needs no choice and is
-    passed through without a shuffle.
+    either way.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    if has_unique_key(df, key):
-        return df.where(present).select(*key, *columns)
     order = [c.desc_nulls_last() if largest else c.asc_nulls_first() for c in preference]
     w = Window.partitionBy(*key).orderBy(*order)
     ranked = df.where(present).withColumn("_pick", F.row_number().over(w))
@@ -180,9 +169,6 @@ def merged_assignments(assignments: DataFrame) -> DataFrame:
              .where(F.col("variant").isNotNull() & F.col("assigned_at_utc").isNotNull()
                     & F.col("experiment_name").isNotNull() & F.col("player_id").isNotNull())
              .withColumn("variant", F.trim(F.col("variant"))))
-    if has_unique_key(assignments, ["experiment_name", "player_id"]):
-        return valid.select("experiment_name", "player_id", "variant", "assigned_at_utc",
-                            F.lit(False).alias("conflicting"))
     out = (valid.groupBy("experiment_name", "player_id")
            .agg(F.min(F.struct("assigned_at_utc", "variant")).alias("_first"),
                 (F.min("variant") != F.max("variant")).alias("conflicting")))

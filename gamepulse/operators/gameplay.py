@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gamepulse.functions import day_text, epoch_micros, utc_date
 from gamepulse.operators.cleaning import (events_once, merged_players, merged_sessions,
                                           purchases_once)
-from gamepulse.operators.joins import bounded_broadcast
 from gamepulse.session import checkpoint_root
 from gamepulse.sources.tables import GameData
 
@@ -244,9 +243,8 @@ def session_player_mismatch(events: DataFrame, sessions: DataFrame) -> DataFrame
            .select(F.col("session_id").alias("_s"), F.col("event_player_id").alias("_p"),
                    "session_player_id")
            .checkpoint())
-    side = bounded_broadcast(bad)
-    cond = (ev["session_id"] == side["_s"]) & ev["event_player_id"].eqNullSafe(side["_p"])
-    return ev.join(side, cond).select("event_id", "event_player_id", "session_id",
+    cond = (ev["session_id"] == bad["_s"]) & ev["event_player_id"].eqNullSafe(bad["_p"])
+    return ev.join(bad, cond).select("event_id", "event_player_id", "session_id",
                                       "session_player_id")
 
 

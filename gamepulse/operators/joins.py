@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 from gamepulse.session import checkpoint_root
 
 DEFAULT_HOT_SHARE = 0.01
-# Row limit under which a computed (checkpointed) side is broadcast.
-BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is at most ``max_rows``.
-
-    ``df`` should be materialised (checkpointed) so the count does not
-    recompute it.  Above the limit it is returned as is and joins shuffle.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import day_text, unit_hash, utc_date
@@ -170,27 +170,33 @@ def engagement_clusters(sessions: DataFrame, events: DataFrame, k: int = 3, seed
 
 
 def forecast_dau(sessions: DataFrame, releases: DataFrame, train_until: str = "2025-06-15",
-                 start: str = "2025-06-16", end: str = "2025-06-29", history_days: int = 21) -> DataFrame:
+                 start: str = "2025-06-16", end: str = "2025-06-29", fade_days: float = 14.0) -> DataFrame:
     """Forecast daily active users for ``start..end`` from days up to ``train_until``.
 
     Daily actives are divided by their known calendar multipliers (season and
     release proximity, releases up to ``train_until`` only); a log-linear
-    trend is fitted by least squares on the last ``history_days`` of that
-    adjusted series and projected, then the multipliers are applied again.
+    trend is fitted by least squares to that adjusted series and projected,
+    then the multipliers are applied again.  Every day counts, with a weight
+    that falls to a third for each ``fade_days`` of age.
     The fit is a few scalar aggregates, so nothing leaves the cluster.
     """
     cutoff = F.to_date(F.lit(train_until))
     known = releases.where(utc_date("released_at_utc") <= cutoff)
     daily = calendar_factors(dau(sessions), known).select(
         F.to_date("day").alias("d"), "dau", "factor")
-    lo = F.date_sub(cutoff, history_days - 1)
-    train = (daily.where((F.col("d") <= cutoff) & (F.col("d") >= lo) & (F.col("dau") > 0))
+    train = (daily.where((F.col("d") <= cutoff) & (F.col("dau") > 0))
              .select(F.datediff("d", cutoff).cast("double").alias("t"),
-                     F.log(F.col("dau") / F.col("factor")).alias("y")))
-    slope = train.agg(F.coalesce(F.try_divide(F.covar_samp("t", "y"), F.var_samp("t")),
-                                 F.lit(0.0))).scalar()
-    mean_t = train.agg(F.avg("t")).scalar()
-    mean_y = train.agg(F.avg("y")).scalar()
+                     F.log(F.col("dau") / F.col("factor")).alias("y"))
+             .withColumn("w", F.exp(F.col("t") / fade_days)))
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(F.col("w") * value) / F.sum("w")
+    t, y = F.col("t"), F.col("y")
+    spread = weighted_mean(t * t) - weighted_mean(t) * weighted_mean(t)
+    shared = weighted_mean(t * y) - weighted_mean(t) * weighted_mean(y)
+    slope = train.agg(F.when(spread > 0, shared / spread).otherwise(0.0)).scalar()
+    mean_t = train.agg(weighted_mean(t)).scalar()
+    mean_y = train.agg(weighted_mean(y)).scalar()
     spark = sessions.sparkSession
     horizon = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)),
                                                          F.to_date(F.lit(end)))).alias("d"))

@@ -110,9 +110,12 @@ def quota_sample(pool: DataFrame, quota: Column, max_quota: int, salt: str = "qu
     """Exactly ``min(quota, pool size)`` players per day, without replacement.
 
     Players are ranked per day by ``u(salt:day:player_id)`` then player_id.
-    ``max_quota`` bounds every day's quota; as a literal it lets Spark keep
-    only that many rows per day in each task before the shuffle.
+    ``max_quota`` is the largest quota of any day; as a literal it lets Spark
+    keep only that many rows per day in each task before the shuffle.  A
+    larger quota stops the job instead of cutting the sample short.
     """
+    quota = F.when(quota <= max_quota, quota).when(quota.isNotNull(), F.raise_error(F.concat(
+        F.lit(f"a quota is over max_quota={max_quota}: "), quota.cast("string"))))
     ranked = pool.withColumn("_u", unit_hash(salt, day_text("day"), "player_id")).withColumn(
         "_q", quota)
     w = Window.partitionBy("day").orderBy("_u", "player_id")

@@ -19,26 +19,25 @@ from gamepulse.operators.reports import DASHBOARD_VARIANTS, chart_series_from, w
 from gamepulse.operators.retention import retention, variant_summary
 from gamepulse.plans.loading import load_tables
 from gamepulse.session import work_folder
-from gamepulse.sources.tables import path_exists, publish_atomically, read_any, read_table
+from gamepulse.sources.tables import (finish_publishing, path_exists, publish_atomically,
+                                      publish_together, read_any, read_table)
 
 KPI_TABLES = ("dau_daily", "wau_weekly", "mau_monthly", "revenue_daily", "ab_retention")
 
 
 def export_kpis(spark: SparkSession, root: str, publish_root: str,
-                fmt: str = "parquet", unique_keys: bool = False) -> DataFrame:
+                fmt: str = "parquet") -> DataFrame:
     """Compute the five dashboard KPIs and publish each as a table under ``publish_root``.
 
     Sessions are scanned once: the narrow projection every KPI needs
     (session, player, start) is persisted and shared.  ``fmt`` is
-    ``parquet`` or ``csv``.  ``unique_keys`` says the input tables hold one
-    row per key (a validated load), so no per-key deduplication runs.
-    Returns ``table_name, row_count`` of the written tables.
+    ``parquet`` or ``csv``.  All five tables switch together.  Returns ``table_name, row_count`` of the written tables.
     """
-    sessions = (read_table(spark, root, "play_sessions", unique_keys=unique_keys)
+    sessions = (read_table(spark, root, "play_sessions")
                 .select("session_id", "player_id", "session_start_utc")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    purchases = read_table(spark, root, "purchases", unique_keys=unique_keys)
-    assignments = read_table(spark, root, "experiment_assignments", unique_keys=unique_keys)
+    purchases = read_table(spark, root, "purchases")
+    assignments = read_table(spark, root, "experiment_assignments")
     results = {
         "dau_daily": dau(sessions),
         "wau_weekly": wau(sessions),
@@ -47,8 +46,7 @@ def export_kpis(spark: SparkSession, root: str, publish_root: str,
         "ab_retention": retention(assignments, sessions, "sessions"),
     }
     try:
-        for name, df in results.items():
-            publish_atomically(spark, df.coalesce(1), publish_root, name, fmt=fmt)
+        publish_together(spark, {name: df.coalesce(1) for name, df in results.items()}, publish_root, fmt=fmt)
     finally:
         sessions.unpersist()
     return published_counts(spark, publish_root, KPI_TABLES, fmt)
@@ -97,10 +95,10 @@ def backfill_days(spark: SparkSession, root: str, publish_root: str, start: str,
     new_dau = dau(sessions)
     new_rev = daily_revenue_of(purchases).where(F.to_date("day").between(lo, hi))
     in_range = F.to_date("day").between(lo, hi)
-    for name, fresh in (("dau_daily", new_dau), ("revenue_daily", new_rev)):
-        kept = read_any(spark, f"{publish_root}/{name}").where(~in_range)
-        publish_atomically(spark, kept.unionByName(fresh).orderBy("day").coalesce(1),
-                           publish_root, name)
+    publish_together(spark, {
+        name: read_any(spark, f"{publish_root}/{name}").where(~in_range).unionByName(fresh)
+        .orderBy("day").coalesce(1)
+        for name, fresh in (("dau_daily", new_dau), ("revenue_daily", new_rev))}, publish_root)
     out = (read_any(spark, f"{publish_root}/dau_daily").where(in_range)
            .join(read_any(spark, f"{publish_root}/revenue_daily").where(in_range), "day", "full"))
     return out.select("day", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
@@ -112,7 +110,7 @@ def refresh(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     loaded = f"{warehouse.rstrip('/')}/loaded"
     kpis = f"{warehouse.rstrip('/')}/kpis"
     load_tables(spark, root, loaded)
-    export_kpis(spark, loaded, kpis, unique_keys=True)
+    export_kpis(spark, loaded, kpis)
     return build_dashboard(spark, kpis)
 
 
@@ -127,6 +125,7 @@ def build_dashboard_data(spark: SparkSession, root: str,
                          publish_root: str | None = None) -> DataFrame:
     """Dashboard data from published KPI tables, publishing them first when absent."""
     publish_root = publish_root or work_folder(spark, "kpis")
+    finish_publishing(spark, publish_root)
     if not all(path_exists(spark, f"{publish_root}/{n}") for n in KPI_TABLES):
         export_kpis(spark, root, publish_root)
     return build_dashboard(spark, publish_root)
@@ -136,6 +135,7 @@ def backfill_kpi_days(spark: SparkSession, root: str, publish_root: str | None =
                       start: str = "2025-03-01", end: str = "2025-03-31") -> DataFrame:
     """Recompute March 2025 in the published daily KPI tables."""
     publish_root = publish_root or work_folder(spark, "kpis")
+    finish_publishing(spark, publish_root)
     if not all(path_exists(spark, f"{publish_root}/{n}") for n in ("dau_daily", "revenue_daily")):
         export_kpis(spark, root, publish_root)
     return backfill_days(spark, root, publish_root, start, end)

@@ -47,19 +47,15 @@ def list_entries(spark: SparkSession, root: str) -> list[str]:
 def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``; raises when it is absent."""
     root = root.rstrip("/")
+    finish_publishing(spark, root)
     for candidate in (f"{root}/{name}", f"{root}/{name}.{fmt}"):
         if path_exists(spark, candidate):
             return candidate
     raise FileNotFoundError(f"table {name!r} is not stored under {root}")
 
 
-# Column metadata flag marking a key whose values are known to be unique.
-UNIQUE_KEY = "unique_key"
-
-
 def read_table(spark: SparkSession, root: str, name: str,
-               spec: TableSpec | None = None, fmt: str = "parquet",
-               unique_keys: bool = False) -> DataFrame:
+               spec: TableSpec | None = None, fmt: str = "parquet") -> DataFrame:
     """Scan a stored table by name with its declared schema.
 
     Game tables and published KPI tables are both declared.  ``fmt`` is
@@ -67,10 +63,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     unchanged, repeats included.  Columns that a partitioned layout adds
     (such as ``session_day``) are not part of the declared schema and are
     dropped; the declared order is kept.
-
-    ``unique_keys=True`` declares that the table holds one row per key (as
-    the validated load writes it).  The key columns then carry that fact as
-    column metadata, and the per-key row choice skips its shuffle.
     """
     use_utc(spark)
     spec = spec or spec_of(name)
@@ -84,32 +76,27 @@ def read_table(spark: SparkSession, root: str, name: str,
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], spec.schema)
         raise
-    if not unique_keys:
-        return df.select(*spec.column_names)
-    marker = {UNIQUE_KEY: ",".join(spec.key)}
-    return df.select(*[F.col(c).alias(c, metadata=marker) if c in spec.key else F.col(c)
-                       for c in spec.column_names])
+    return df.select(*spec.column_names)
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
     """Read a table this library wrote (its own schema is stored with it)."""
     use_utc(spark)
+    finish_publishing(spark, path.rstrip("/").rsplit("/", 1)[0])
     return spark.read.parquet(path)
 
 
 class GameData:
     """Lazy handles on the tables of one data set folder."""
 
-    def __init__(self, spark: SparkSession, root: str, unique_keys: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.unique_keys = unique_keys
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name,
-                                           unique_keys=self.unique_keys)
+            self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -122,16 +109,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: str | None = None, fmt: str = "parquet") -> None:
     """Bulk-write ``df`` as Parquet (or CSV with a header), optionally partitioned.
 
-    Rows are first hash-partitioned on the partition column so each task
-    writes whole day folders: one file per day per write instead of one per
-    task per day.
+    Rows are first rebalanced on the partition column: small days share a
+    task and become one file each, large ones are split over several tasks.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     if fmt not in ("parquet", "csv"):
         raise ValueError("fmt must be 'parquet' or 'csv'")
     if partition_by is not None:
-        writer = df.repartition(partition_by).write.partitionBy(partition_by)
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = df.write
     if fmt == "csv":
@@ -139,28 +125,78 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.mode(mode).format(fmt).save(path)
 
 
-def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,
-                       partition_by: str | None = None, fmt: str = "parquet") -> str:
-    """Replace table ``name`` under ``root`` with ``df`` without partial output.
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has anything but the traces of a write that was stopped."""
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder) and any(not st.getPath().getName().startswith(("_", "."))
+                                     for st in fs.listStatus(folder))
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, there = _fs(spark, target)
+    fs.mkdirs(there.getParent())
+    if not fs.rename(_fs(spark, source)[1], there):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _swap(spark: SparkSession, ready: str, final: str, displaced: str) -> None:
+    """Move ``final`` aside and ``ready``, unless it is empty, to its place."""
+    if path_exists(spark, final):
+        _move(spark, final, displaced)
+    if holds_data(spark, ready):
+        _move(spark, ready, final)
 
-    The rows are written completely to a staging folder first; only then is
-    the staging folder renamed into place.  A run that stops midway leaves
-    the earlier table untouched and at most an unreferenced staging folder
-    under ``_staging``.  The displaced version is kept under ``_replaced``
-    so a bad publish can be rolled back.
+
+def finish_publishing(spark: SparkSession, root: str) -> None:
+    """Put complete results in place that a stopped run left under ``root/_ready``.
+
+    Everything that reads or replaces tables calls this first, so readers see
+    either all tables of a run or none, wherever the run stopped.
+    """
+    if not path_exists(spark, f"{root}/_ready"):
+        return
+    for run in list_entries(spark, f"{root}/_ready"):
+        for entry in list_entries(spark, f"{root}/_ready/{run}"):
+            ready, name = f"{root}/_ready/{run}/{entry}", entry.replace("+", "/")
+            if not run.endswith("-days"):
+                _swap(spark, ready, f"{root}/{name}", f"{root}/_replaced/{run}/{entry}")
+                continue
+            for day in list_entries(spark, ready):
+                if "=" in day:
+                    _swap(spark, f"{ready}/{day}", f"{root}/{name}/{day}", f"{root}/_replaced/{run}/{entry}/{day}")
+
+
+def publish_together(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                     partition_by: str | None = None, fmt: str = "parquet",
+                     days: list[str] | None = None) -> None:
+    """Replace tables under ``root``, all of them or, if the run stops before, none.
+
+    The rows are written completely to a staging folder.  Renaming that folder
+    to ``_ready`` is the one step that counts: a run that stops earlier changes
+    nothing, and after it the next reader or writer completes the switch
+    (:func:`finish_publishing`).
+
+    With ``days``, folder names such as ``day=2025-01-31``, only these days are
+    replaced; those without rows are emptied and all others stay untouched.
+    Displaced versions are kept under ``_replaced`` for a rollback, until a
+    retention job of your own removes them.
     """
     root = root.rstrip("/")
-    run = uuid.uuid4().hex[:12]
-    staging = f"{root}/_staging/{name}-{run}"
-    final = f"{root}/{name}"
-    write_table(df, staging, "overwrite", partition_by, fmt)
-    fs, jfinal = _fs(spark, final)
-    jvm = spark.sparkContext._jvm
-    if fs.exists(jfinal):
-        graveyard = jvm.org.apache.hadoop.fs.Path(f"{root}/_replaced")
-        fs.mkdirs(graveyard)
-        if not fs.rename(jfinal, jvm.org.apache.hadoop.fs.Path(f"{root}/_replaced/{name}-{run}")):
-            raise OSError(f"could not move aside the earlier {final}")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jfinal):
-        raise OSError(f"could not publish {final}")
-    return final
+    finish_publishing(spark, root)
+    run = uuid.uuid4().hex[:12] + ("-days" if days is not None else "")
+    for name, df in tables.items():
+        staging = f"{root}/_staging/{run}/{name.replace('/', '+')}"
+        write_table(df, staging, "overwrite", partition_by, fmt)
+        for day in days or []:
+            fs, folder = _fs(spark, f"{staging}/{day}")
+            fs.mkdirs(folder)
+    _move(spark, f"{root}/_staging/{run}", f"{root}/_ready/{run}")
+    finish_publishing(spark, root)
+    remove_own(spark, f"{root}/_ready/{run}")
+
+
+def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,
+                       partition_by: str | None = None, fmt: str = "parquet") -> str:
+    """Replace the one table ``name`` under ``root``; see :func:`publish_together`."""
+    publish_together(spark, {name: df}, root, partition_by, fmt)
+    return f"{root.rstrip('/')}/{name}"

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import contextlib
-import io
+import datetime
+import glob
 import math
 import os
 import tempfile
@@ -19,7 +20,8 @@ from gamepulse.operators import gameplay, kpis, models, sampling, teams
 from gamepulse.operators.cleaning import merged_sessions
 from gamepulse.plans import loading, publish
 from gamepulse.sources.conform import conform
-from gamepulse.sources.schemas import GAME_EVENTS, PURCHASES
+from gamepulse.sources.schemas import GAME_EVENTS, PLAY_SESSIONS, PURCHASES
+from gamepulse.sources import tables
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import jobs as streaming
 
@@ -325,24 +327,6 @@ def test_streams_resume_from_checkpoint_when_new_files_arrive(spark, root):
     assert rows_of(again) == rows_of(got)
 
 
-def test_unique_key_tables_skip_deduplication(spark, root):
-    loaded = fresh()
-    loading.load_game_tables(spark, root, loaded)
-    plain = fresh()
-    marked = fresh()
-    publish.export_kpis(spark, loaded, plain)
-    publish.export_kpis(spark, loaded, marked, unique_keys=True)
-    for name in publish.KPI_TABLES:
-        assert rows_of(read_table(spark, marked, name)) == rows_of(read_table(spark, plain, name))
-    sessions = read_table(spark, loaded, "play_sessions", unique_keys=True)
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        merged_sessions(sessions).explain()
-    assert "Window" not in buffer.getvalue()
-    assert rows_of(merged_sessions(sessions)) == rows_of(
-        merged_sessions(read_table(spark, loaded, "play_sessions")))
-
-
 def test_failed_publish_leaves_the_earlier_table(spark, root):
     from gamepulse.sources.tables import publish_atomically
     out = fresh()
@@ -356,3 +340,92 @@ def test_failed_publish_leaves_the_earlier_table(spark, root):
     assert sorted(r.n for r in spark.read.parquet(f"{out}/numbers").collect()) == [0, 1, 2, 3, 4]
     publish_atomically(spark, spark.range(2).withColumnRenamed("id", "n"), out, "numbers")
     assert sorted(r.n for r in spark.read.parquet(f"{out}/numbers").collect()) == [0, 1]
+
+
+def stop_after(monkeypatch, moves: int) -> None:
+    """Let only so many renames of the publishing steps succeed, as if the run were killed."""
+    real, left = tables._move, [moves]
+
+    def move(*args):
+        if not left[0]:
+            raise KeyboardInterrupt("stopped")
+        left[0] -= 1
+        real(*args)
+    monkeypatch.setattr(tables, "_move", move)
+
+
+@pytest.mark.parametrize("moves", range(6))
+def test_stopped_publish_shows_all_old_or_all_new_tables(spark, monkeypatch, moves):
+    out = fresh()
+    tables.publish_together(spark, {n: spark.range(3) for n in "ab"}, out)
+    with monkeypatch.context() as m:
+        stop_after(m, moves)
+        with contextlib.suppress(KeyboardInterrupt):
+            tables.publish_together(spark, {n: spark.range(7) for n in "ab"}, out)
+    assert [tables.read_any(spark, f"{out}/{n}").count() for n in "ab"] == [3 if moves == 0 else 7] * 2
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_session_that_moves_to_another_day_is_kept_once_after_any_stop(spark, monkeypatch, moves):
+    # Made-up sessions: the closed row starts on the next day, and the old day empties.
+    cols = {f.name: F.lit(None).cast(f.dataType) for f in PLAY_SESSIONS.schema.fields}
+
+    def row(start, end):
+        return spark.range(1).select(*[
+            (F.lit(1).cast("long") if n in ("session_id", "player_id") else
+             F.lit(start).cast("timestamp_ntz") if n == "session_start_utc" else
+             F.lit(end).cast("timestamp_ntz") if n == "session_end_utc" else c).alias(n) for n, c in cols.items()])
+    first, second = row("2025-01-01 23:59:59", None), row("2025-01-02 00:00:01", "2025-01-02 01:00:00")
+    target = os.path.join(fresh(), "play_sessions")
+    with monkeypatch.context() as m:
+        stop_after(m, moves)
+        for batch in (first, second):
+            with contextlib.suppress(KeyboardInterrupt):
+                loading.upsert_sessions(spark, batch, target)
+    for batch in (first, second):
+        got = loading.upsert_sessions(spark, batch, target)
+    assert [str(r.session_day) for r in got.collect()] == ["2025-01-02"]
+
+
+def test_purchases_without_a_time_stay_quarantined_over_batches(spark, root):
+    base = fresh()
+    raw = read_table(spark, root, "purchases").where("purchase_id is not null").limit(40)
+    timeless = raw.withColumn("purchase_time_utc", F.lit(None).cast("timestamp_ntz"))
+    ids = sorted({r.purchase_id for r in raw.collect()})[:3]
+    target, quarantine = f"{base}/purchases", f"{base}/_quarantine/purchases"
+    loading.append_purchases(spark, raw.where(~F.col("purchase_id").isin(ids)), target, quarantine)
+    before = {f for f in glob.glob(f"{target}/*/*.parquet")}
+    for i in ids:
+        loading.append_purchases(spark, timeless.where(F.col("purchase_id") == i), target, quarantine)
+    assert spark.read.parquet(quarantine).where("reason = 'missing purchase_time_utc'").count() == 3
+    assert before == set(glob.glob(f"{target}/*/*.parquet"))  # other days keep their files
+
+
+def test_assignments_over_batches_and_without_variant(spark):
+    target = os.path.join(fresh(), "assignments")
+    schema = "experiment_name string, player_id long, variant string, assigned_at_utc timestamp_ntz"
+    when = datetime.datetime(2025, 1, 1)
+    loading.upsert_assignments(spark, spark.createDataFrame([("e", 1, "A", when)], schema), target)
+    out = loading.upsert_assignments(spark, spark.createDataFrame([("e", 2, "B", when)], schema), target)
+    assert sorted((r.player_id, r.conflicting) for r in out.collect()) == [(1, False), (2, False)]
+    chosen = loading._choose_assignments(spark.createDataFrame(
+        [("e", 1, None, when), ("e", 2, None, when), ("e", 2, "B", when)], schema))
+    assert sorted((r.player_id, r.variant) for r in chosen.collect()) == [(1, None), (2, "B")]
+
+
+def test_quota_above_the_stated_maximum_stops_the_job(spark):
+    pool = spark.sql("select date'2025-01-01' as day, id as player_id from range(5)")
+    assert sampling.quota_sample(pool, F.lit(2), 3).count() == 2
+    with pytest.raises(Exception, match="max_quota"):
+        sampling.quota_sample(pool, F.lit(4), 3).collect()
+
+
+def test_large_day_is_written_as_several_files(spark):
+    out = fresh()
+    rows = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit(1).alias("day"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    try:
+        tables.write_table(rows, f"{out}/t", partition_by="day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(glob.glob(f"{out}/t/day=1/*.parquet")) > 1
