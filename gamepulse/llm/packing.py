@@ -9,6 +9,7 @@ sequences with room left, always towards fuller ones, until sequences empty.
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm.corpus import read_corpus
-from gamepulse.llm.tokens import word_tokenizer
+from gamepulse.llm.tokens import pack_ids, word_tokenizer
 from gamepulse.session import checkpoint_root
 
 #: Pieces packed together.  Each group leaves one sequence partly empty at most
@@ -24,29 +25,33 @@ from gamepulse.session import checkpoint_root
 GROUP_PIECES = 20_000
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text",
-                 sequence_tokens: int = 2048, end_id: int = 0) -> DataFrame:
-    """``docs`` without its text but with ``piece, start, length, ids``: one row per piece.
+def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", sequence_tokens: int = 2048,
+                 end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+    """``docs`` without its text but with one row per piece of it.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids; each document ends
-    with ``end_id``, so an empty or NULL text is one piece of one token.
-    ``piece`` counts from 0 and ``start`` is the number of ids before it.
+    ``piece`` counts from 0, ``start`` is the number of ids before it and
+    ``length`` its own.  ``ids`` holds little-endian unsigned 32-bit token ids
+    and ``ids_crc32`` their checksum; without ``keep_ids``, ``ids`` is NULL and
+    Python passes on next to nothing.  Each document ends with ``end_id``, so an
+    empty or NULL text is one piece of one token.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    end, step = np.array([end_id], dtype="<u4").tobytes(), 4 * sequence_tokens
+    end, step = pack_ids([end_id]), 4 * sequence_tokens
 
-    @F.pandas_udf("array<binary>")
+    def pieces(ids: bytes) -> list[dict]:
+        parts = (ids[i:i + step] for i in range(0, len(ids), step))
+        return [{"length": len(p) // 4, "ids_crc32": zlib.crc32(p), "ids": p if keep_ids else None} for p in parts]
+
+    @F.pandas_udf("array<struct<length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
         encode = word_tokenizer(definition.value).encode
-        whole = (encode(t or "") + end for t in texts)
-        return pd.Series([[ids[i:i + step] for i in range(0, len(ids), step)] for ids in whole])
+        return pd.Series([pieces(encode(t or "") + end) for t in texts], index=texts.index, dtype=object)
 
     kept = [c for c in docs.columns if c != text]
     return (docs.select(*kept, cut(F.col(text)).alias("_pieces"))
-            .select(*kept, F.posexplode("_pieces").alias("piece", "ids"))
-            .withColumn("start", F.col("piece").cast("long") * sequence_tokens)
-            .withColumn("length", (F.length("ids") / 4).cast("long")))
+            .select(*kept, F.posexplode("_pieces").alias("piece", "_piece"))
+            .select(*kept, "piece", (F.col("piece").cast("long") * sequence_tokens).alias("start"), "_piece.*"))
 
 
 class Bins:
@@ -187,9 +192,8 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048, group_pieces: int = GRO
 
 def pack_corpus(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048) -> DataFrame:
     """Where each piece of each document lies: sequence and offset, with a checksum of its ids."""
-    pieces = (token_pieces(docs.select("doc_id", "text"), tokenizer_file, "text", sequence_tokens)
-              .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack(pieces, sequence_tokens)
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, "text", sequence_tokens, keep_ids=False)
+    return pack(pieces.drop("ids"), sequence_tokens)
 
 
 def default_tokenizer() -> str:
