@@ -5,6 +5,11 @@ menus, lists and advertisements.  Each one anchors a signature: a chain of the
 next content words.  Texts with the same prose share most signatures whatever
 surrounds it.
 
+To find similar texts in a whole corpus, signature sets are partitioned by
+length, as sets of very different lengths cannot be similar.  Within a length,
+sets are compared only if they agree in one of so many parts that two similar
+sets must agree in at least one.
+
 Everything here is column expressions; texts never leave Spark's engine.
 """
 
@@ -15,7 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import read_corpus, with_next
+from gamepulse.llm.components import connected_components
+from gamepulse.llm.corpus import read_corpus, small_table, with_next
+from gamepulse.operators.joins import lookup_join
 
 #: Common words of English, French, German and Spanish prose.
 ANCHORS = """the a an and of to in is are was for it that on by be as at or with from
@@ -53,15 +60,98 @@ def likeness(one: Column, other: Column) -> Column:
     return _let(common, lambda n: F.coalesce(n / F.nullif(F.size(one) + F.size(other) - n, F.lit(0)), F.lit(1.0)))
 
 
-def fingerprint(signature_set: Column) -> Column:
-    """A short string that is equal for equal signature sets."""
-    return F.lower(F.hex(F.xxhash64(F.sort_array(signature_set))))
+def set_hash(signature_set: Column) -> Column:
+    """A number that is equal for equal signature sets."""
+    return F.xxhash64(F.sort_array(signature_set))
+
+
+def fingerprint(hashed: Column) -> Column:
+    """The fingerprint of a text, from the hash of its signatures."""
+    return F.lower(F.hex(hashed))
+
+
+def part_keys(own: Column, length_class: Column, threshold: float) -> Column:
+    """Hashes of the parts into which a length class divides the set ``own``.
+
+    Two sets of the class that are ``threshold`` similar differ in at most
+    ``differing`` signatures.  A set with more parts than that which are not
+    empty therefore shares one of them with each similar set.  Sets with fewer
+    also list their empty parts.
+    """
+    longest = F.ceil(F.pow(F.lit(1 / threshold), length_class + 1))
+    differing = F.floor(longest * (2 * (1 - threshold) / (1 + threshold)) + 1e-9)
+    parts = differing + F.floor(differing / 4) + 2
+
+    def keys(placed: Column, starts: Column) -> Column:
+        filled = F.transform(starts, lambda at, i: F.xxhash64(length_class, F.slice(
+            placed, at + 1, F.coalesce(F.get(starts, i + 1), F.size(placed)) - at)))
+        empty = F.array_except(F.sequence(F.lit(0).cast("long"), parts - 1), placed["part"])
+        return F.when(F.size(starts) > differing, filled).otherwise(
+            F.concat(filled, F.transform(empty, lambda part: F.xxhash64(length_class, part))))
+
+    return _let(F.sort_array(F.transform(own, lambda s: F.struct(F.pmod(s, parts).alias("part"), s.alias("s")))),
+                lambda placed: _let(F.filter(
+                    F.sequence(F.lit(0), F.size(placed) - 1),
+                    lambda i: (i == 0) | (F.get(placed, i)["part"] != F.get(placed, i - 1)["part"])),
+                    lambda starts: keys(placed, starts)))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets are at least ``threshold`` similar."""
+    one, other = (sets.select(F.col("hashed").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
+    sizes = F.size("own_a"), F.size("own_b")
+    return (pairs.join(other, "b").join(one, "a")
+            .where(F.when(F.least(*sizes) >= threshold * F.greatest(*sizes),
+                          likeness(F.col("own_a"), F.col("own_b")) >= threshold)).select("a", "b"))
+
+
+def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``hashed, similar``: the smallest hash that each set reaches through similar sets.
+
+    ``sets`` has one row per set ``own`` with its hash ``hashed``.  Sets without
+    a similar one are left out, and so are empty ones.  Each part's sets are
+    first compared with one of them; only sets that this leaves unconnected
+    are then compared with each other, so large groups cost no more per set
+    than small ones.
+    """
+    length_class = F.floor(F.log(F.size("own")) / F.log(F.lit(1 / threshold)))
+    listed = (sets.where(F.size("own") > 0)
+              .select("hashed", "own", F.explode(F.array(length_class, length_class + 1)).alias("length_class"))
+              .select("hashed", F.explode(part_keys(F.col("own"), F.col("length_class"), threshold)).alias("part"))
+              .repartition("part"))
+    shared = listed.groupBy("part").agg(F.min("hashed").alias("b"), F.max("hashed").alias("last")).where("b < last")
+    members = small_table(listed.join(shared.drop("last"), "part"), "signature-parts")
+
+    stars = members.where("hashed != b").select(F.col("hashed").alias("a"), "b").distinct()
+    links = _similar(stars, sets, threshold).checkpoint()
+    groups = connected_components(links)
+    known = members.join(groups, F.col("hashed") == F.col("node"), "left").select(
+        "part", "hashed", F.coalesce("component", "hashed").alias("group"))
+    apart = known.groupBy("part").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    known = small_table(known.join(apart.select("part", "least"), "part"), "unconnected-parts")
+    others = known.where("group > least").select("part", F.col("hashed").alias("a"), F.col("group").alias("group_a"))
+    pairs = (others.join(known, "part").where("group_a > group")
+             .select("a", F.col("hashed").alias("b")).distinct())
+    links = links.union(_similar(pairs, sets, threshold))
+    return connected_components(links).select(F.col("node").alias("hashed"), F.col("component").alias("similar"))
+
+
+def with_similar(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``signed`` with ``similar``, which is equal for rows connected through similar sets.
+
+    ``signed`` has each text's signatures as ``own`` and their hash as ``hashed``.
+    """
+    found = similar_sets(signed.select("hashed", "own").dropDuplicates(["hashed"]), threshold)
+    return (lookup_join(signed.drop("own"), found, "hashed")
+            .withColumn("similar", F.coalesce("similar", "hashed")))
 
 
 def fingerprints_under_edits(spark: SparkSession, root: str) -> DataFrame:
     """How each document's fingerprint holds when its last quarter is replaced.
 
     The replacement is the beginning of the document with the next id.
+    ``similar`` is a fingerprint common to all documents that are connected
+    through texts with at least 0.8 of their signatures in common.
     """
     docs = read_corpus(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows, window = with_next(docs, "doc_id")
@@ -72,8 +162,12 @@ def fingerprints_under_edits(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "text", "_block", "_borrowed", size.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         signatures(F.col("text")).alias("own"), signatures(F.col("edited")).alias("after"))
-    return (signed.withColumn("next", F.lead("own").over(window)).where(~F.col("_borrowed"))
-            .select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                    fingerprint(F.col("after")).alias("edited_fingerprint"),
-                    likeness(F.col("own"), F.col("after")).alias("near_edited"),
-                    likeness(F.col("own"), F.col("next")).alias("near_next")))
+    compared = small_table(
+        signed.withColumn("next", F.lead("own").over(window)).where(~F.col("_borrowed"))
+        .select("doc_id", "n_chars", "edited_sha256", "own", set_hash(F.col("own")).alias("hashed"),
+                fingerprint(set_hash(F.col("after"))).alias("edited_fingerprint"),
+                likeness(F.col("own"), F.col("after")).alias("near_edited"),
+                likeness(F.col("own"), F.col("next")).alias("near_next")), "signatures")
+    return with_similar(compared).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("hashed")).alias("fingerprint"),
+        "edited_fingerprint", "near_edited", "near_next", fingerprint(F.col("similar")).alias("similar"))
