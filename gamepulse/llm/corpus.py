@@ -43,7 +43,7 @@ def small_table(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     Spark then knows its exact size and broadcasts it in joins only if it is
-    below the session's limit.  For tables with a row per source or shard.
+    below the session's limit.
     """
     path = work_folder(df.sparkSession, label)
     df.write.parquet(path)

@@ -97,7 +97,13 @@ def part_keys(own: Column, length_class: Column, threshold: float) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets are at least ``threshold`` similar."""
+    """Those of ``pairs`` (``a, b``) whose sets are at least ``threshold`` similar.
+
+    Only the sets that occur in a pair are moved.
+    """
+    pairs = small_table(pairs, "signature-pairs")
+    paired = small_table(pairs.select(F.explode(F.array("a", "b")).alias("hashed")).distinct(), "paired-sets")
+    sets = small_table(sets.join(paired, "hashed", "left_semi"), "signature-sets")
     one, other = (sets.select(F.col("hashed").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
     sizes = F.size("own_a"), F.size("own_b")
     return (pairs.join(other, "b").join(one, "a")
@@ -117,10 +123,11 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     length_class = F.floor(F.log(F.size("own")) / F.log(F.lit(1 / threshold)))
     listed = (sets.where(F.size("own") > 0)
               .select("hashed", "own", F.explode(F.array(length_class, length_class + 1)).alias("length_class"))
-              .select("hashed", F.explode(part_keys(F.col("own"), F.col("length_class"), threshold)).alias("part"))
-              .repartition("part"))
-    shared = listed.groupBy("part").agg(F.min("hashed").alias("b"), F.max("hashed").alias("last")).where("b < last")
-    members = small_table(listed.join(shared.drop("last"), "part"), "signature-parts")
+              .select("hashed", F.explode(part_keys(F.col("own"), F.col("length_class"), threshold)).alias("part")))
+    # Few parts are shared; knowing them first spares moving all others again.
+    shared = small_table(listed.groupBy("part").agg(F.min("hashed").alias("b"), F.max("hashed").alias("last"))
+                         .where("b < last").drop("last"), "shared-parts")
+    members = small_table(listed.join(shared, "part"), "signature-parts")
 
     stars = members.where("hashed != b").select(F.col("hashed").alias("a"), "b").distinct()
     links = _similar(stars, sets, threshold).checkpoint()
@@ -141,7 +148,8 @@ def with_similar(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``signed`` has each text's signatures as ``own`` and their hash as ``hashed``.
     """
-    found = similar_sets(signed.select("hashed", "own").dropDuplicates(["hashed"]), threshold)
+    sets = small_table(signed.select("hashed", "own").dropDuplicates(["hashed"]), "distinct-sets")
+    found = similar_sets(sets, threshold)
     return (lookup_join(signed.drop("own"), found, "hashed")
             .withColumn("similar", F.coalesce("similar", "hashed")))
 
