@@ -117,8 +117,8 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``sets`` has one row per set ``own`` with its hash ``hashed``.  Sets without
     a similar one are left out, and so are empty ones.  Each part's sets are
     first compared with one of them; only sets that this leaves unconnected
-    are then compared with each other, so large groups cost no more per set
-    than small ones.
+    are then compared with each other.  Large groups of similar sets are thus
+    cheap, but many dissimilar sets that share a part are compared in pairs.
     """
     length_class = F.floor(F.log(F.size("own")) / F.log(F.lit(1 / threshold)))
     listed = (sets.where(F.size("own") > 0)
