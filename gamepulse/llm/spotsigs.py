@@ -7,8 +7,8 @@ surrounds it.
 
 To find similar texts in a whole corpus, signature sets are partitioned by
 length, as sets of very different lengths cannot be similar.  Within a length,
-sets are compared only if they agree in one of so many parts that two similar
-sets must agree in at least one.
+sets are compared only if they share one of their rarest signatures: two sets
+that agree in most signatures cannot differ in all of these.
 
 Everything here is column expressions; texts never leave Spark's engine.
 """
@@ -17,13 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm.components import connected_components
 from gamepulse.llm.corpus import read_corpus, small_table, with_next
 from gamepulse.operators.joins import lookup_join
 
+#: Classes by hash in which signatures are counted, to tell common from rare ones.
+COUNTERS = 1 << 16
 #: Common words of English, French, German and Spanish prose.
 ANCHORS = """the a an and of to in is are was for it that on by be as at or with from
 le la les un une des du et est en que pour dans au
@@ -70,30 +72,36 @@ def fingerprint(hashed: Column) -> Column:
     return F.lower(F.hex(hashed))
 
 
-def part_keys(own: Column, length_class: Column, threshold: float) -> Column:
-    """Hashes of the parts into which a length class divides the set ``own``.
+def rarest(own: Column, counts: Column, threshold: float) -> Column:
+    """The rarest signatures of a set, so many that similar sets have one of theirs in common.
 
-    Two sets of the class that are ``threshold`` similar differ in at most
-    ``differing`` signatures.  A set with more parts than that which are not
-    empty therefore shares one of them with each similar set.  Sets with fewer
-    also list their empty parts.
+    ``counts`` has the number of signatures in each of ``COUNTERS`` classes by
+    hash.  A signature in a crowded class counts as common.
     """
-    longest = F.ceil(F.pow(F.lit(1 / threshold), length_class + 1))
-    differing = F.floor(longest * (2 * (1 - threshold) / (1 + threshold)) + 1e-9)
-    parts = differing + F.floor(differing / 4) + 2
+    kept = F.size(own) - F.ceil(F.size(own) * threshold - 1e-9).cast("int") + 1
+    return _let(counts, lambda numbers: F.transform(
+        F.slice(F.sort_array(F.transform(own, lambda s: F.struct(
+            F.get(numbers, F.pmod(s, F.lit(COUNTERS)).cast("int")).alias("n"), s.alias("s")))), 1, kept),
+        lambda counted: counted["s"]))
 
-    def keys(placed: Column, starts: Column) -> Column:
-        filled = F.transform(starts, lambda at, i: F.xxhash64(length_class, F.slice(
-            placed, at + 1, F.coalesce(F.get(starts, i + 1), F.size(placed)) - at)))
-        empty = F.array_except(F.sequence(F.lit(0).cast("long"), parts - 1), placed["part"])
-        return F.when(F.size(starts) > differing, filled).otherwise(
-            F.concat(filled, F.transform(empty, lambda part: F.xxhash64(length_class, part))))
 
-    return _let(F.sort_array(F.transform(own, lambda s: F.struct(F.pmod(s, parts).alias("part"), s.alias("s")))),
-                lambda placed: _let(F.filter(
-                    F.sequence(F.lit(0), F.size(placed) - 1),
-                    lambda i: (i == 0) | (F.get(placed, i)["part"] != F.get(placed, i - 1)["part"])),
-                    lambda starts: keys(placed, starts)))
+def signature_counts(sets: DataFrame) -> DataFrame:
+    """One row with ``counts``, as :func:`rarest` takes them: a list of ``COUNTERS`` numbers."""
+    counted = (sets.select(F.explode("own").alias("s")).groupBy(F.pmod("s", F.lit(COUNTERS)).alias("class"))
+               .count().select("class", "count"))
+    every = sets.sparkSession.range(COUNTERS).select(F.col("id").alias("class"), F.lit(0).cast("long").alias("count"))
+    return (counted.union(every).groupBy("class").agg(F.sum("count").alias("count"))
+            .agg(F.sort_array(F.collect_list(F.struct("class", "count"))).alias("c"))
+            .select(F.transform("c", lambda c: c["count"]).alias("counts")))
+
+
+def _can_match(one: Column, other: Column, threshold: float) -> Column:
+    """Whether two sets can be similar if the signature at these places is the first they share.
+
+    ``place`` counts the rarer signatures before it, none of which they share then.
+    """
+    left = F.least(one["length"] - one["place"], other["length"] - other["place"])
+    return left >= (one["length"] + other["length"]) * (threshold / (1 + threshold)) - 1e-6
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -115,30 +123,40 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``hashed, similar``: the smallest hash that each set reaches through similar sets.
 
     ``sets`` has one row per set ``own`` with its hash ``hashed``.  Sets without
-    a similar one are left out, and so are empty ones.  Each part's sets are
-    first compared with one of them; only sets that this leaves unconnected
-    are then compared with each other.  Large groups of similar sets are thus
-    cheap, but many dissimilar sets that share a part are compared in pairs.
+    a similar one are left out, and so are empty ones.  Sets meet if they are of
+    similar length and share one of their rarest signatures.  All that meet at
+    one are first compared with one of them; only sets that this leaves
+    unconnected are then compared with each other, so large groups of similar
+    sets are cheap.
     """
-    length_class = F.floor(F.log(F.size("own")) / F.log(F.lit(1 / threshold)))
-    listed = (sets.where(F.size("own") > 0)
-              .select("hashed", "own", F.explode(F.array(length_class, length_class + 1)).alias("length_class"))
-              .select("hashed", F.explode(part_keys(F.col("own"), F.col("length_class"), threshold)).alias("part")))
-    # Few parts are shared; knowing them first spares moving all others again.
-    shared = small_table(listed.groupBy("part").agg(F.min("hashed").alias("b"), F.max("hashed").alias("last"))
-                         .where("b < last").drop("last"), "shared-parts")
-    members = small_table(listed.join(shared, "part"), "signature-parts")
-
-    stars = members.where("hashed != b").select(F.col("hashed").alias("a"), "b").distinct()
+    counts = small_table(signature_counts(sets), "signature-counts")
+    listed = sets.where(F.size("own") > 0).withColumn("counts", counts.scalar()).select(
+        "hashed", F.size("own").alias("length"),
+        F.posexplode(rarest(F.col("own"), F.col("counts"), threshold)).alias("place", "s"))
+    # Few of them occur twice; knowing these first spares moving all others again.
+    shared = small_table(listed.groupBy("s").count().where("count > 1").select("s"), "shared-signatures")
+    length_class = F.floor(F.log("length") / F.log(F.lit(1 / threshold)))
+    # Edits make rare signatures that no other set has.  The set with the fewest of
+    # these is closest to what its copies have in common, so others are compared with it.
+    met = small_table(
+        listed.join(shared, "s").withColumn("typical", F.count("s").over(Window.partitionBy("hashed")))
+        .select(F.struct("typical", "hashed", "length", "place").alias("one"), F.explode(F.array(
+            F.xxhash64("s", length_class), F.xxhash64("s", length_class + 1))).alias("part")), "signature-parts")
+    first = (met.groupBy("part").agg(F.max("one").alias("other"), F.min("one").alias("last"))
+             .where("other > last").drop("last"))
+    members = met.join(first, "part")
+
+    stars = (members.where((F.col("one") != F.col("other")) & _can_match(F.col("one"), F.col("other"), threshold))
+             .select(F.col("one.hashed").alias("a"), F.col("other.hashed").alias("b")).distinct())
     links = _similar(stars, sets, threshold).checkpoint()
-    groups = connected_components(links)
-    known = members.join(groups, F.col("hashed") == F.col("node"), "left").select(
-        "part", "hashed", F.coalesce("component", "hashed").alias("group"))
+    known = members.select("part", "one", F.col("one.hashed").alias("node")).join(
+        connected_components(links), "node", "left").select("part", "one", F.coalesce("component", "node").alias("group"))
     apart = known.groupBy("part").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     known = small_table(known.join(apart.select("part", "least"), "part"), "unconnected-parts")
-    others = known.where("group > least").select("part", F.col("hashed").alias("a"), F.col("group").alias("group_a"))
-    pairs = (others.join(known, "part").where("group_a > group")
-             .select("a", F.col("hashed").alias("b")).distinct())
+    others = known.where("group > least").select("part", F.col("one").alias("other"), F.col("group").alias("other_group"))
+    pairs = (others.join(known, "part")
+             .where((F.col("other_group") > F.col("group")) & _can_match(F.col("one"), F.col("other"), threshold))
+             .select(F.col("other.hashed").alias("a"), F.col("one.hashed").alias("b")).distinct())
     links = links.union(_similar(pairs, sets, threshold))
     return connected_components(links).select(F.col("node").alias("hashed"), F.col("component").alias("similar"))
 
