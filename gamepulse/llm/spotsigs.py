@@ -26,6 +26,8 @@ from gamepulse.operators.joins import lookup_join
 
 #: Classes by hash in which signatures are counted, to tell common from rare ones.
 COUNTERS = 1 << 16
+#: Sets with which all others that share a rare signature are compared first.
+CENTRES = 8
 #: Common words of English, French, German and Spanish prose.
 ANCHORS = """the a an and of to in is are was for it that on by be as at or with from
 le la les un une des du et est en que pour dans au
@@ -95,13 +97,22 @@ def signature_counts(sets: DataFrame) -> DataFrame:
             .select(F.transform("c", lambda c: c["count"]).alias("counts")))
 
 
+def parity(own: Column) -> Column:
+    """64 bits, each set if an odd number of the signatures fall on it."""
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(s, F.lit(64)).cast("int"))))
+
+
 def _can_match(one: Column, other: Column, threshold: float) -> Column:
     """Whether two sets can be similar if the signature at these places is the first they share.
 
     ``place`` counts the rarer signatures before it, none of which they share then.
+    Each bit in which their ``parity`` differs is a signature that only one of them has.
     """
+    both = one["length"] + other["length"]
     left = F.least(one["length"] - one["place"], other["length"] - other["place"])
-    return left >= (one["length"] + other["length"]) * (threshold / (1 + threshold)) - 1e-6
+    return ((left >= both * (threshold / (1 + threshold)) - 1e-6)
+            & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= both * ((1 - threshold) / (1 + threshold)) + 1e-6))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -125,31 +136,31 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``sets`` has one row per set ``own`` with its hash ``hashed``.  Sets without
     a similar one are left out, and so are empty ones.  Sets meet if they are of
     similar length and share one of their rarest signatures.  All that meet at
-    one are first compared with one of them; only sets that this leaves
+    one are first compared with a few of them; only sets that this leaves
     unconnected are then compared with each other, so large groups of similar
     sets are cheap.
     """
     counts = small_table(signature_counts(sets), "signature-counts")
     listed = sets.where(F.size("own") > 0).withColumn("counts", counts.scalar()).select(
-        "hashed", F.size("own").alias("length"),
+        "hashed", F.size("own").alias("length"), parity(F.col("own")).alias("parity"),
         F.posexplode(rarest(F.col("own"), F.col("counts"), threshold)).alias("place", "s"))
     # Few of them occur twice; knowing these first spares moving all others again.
     shared = small_table(listed.groupBy("s").count().where("count > 1").select("s"), "shared-signatures")
     length_class = F.floor(F.log("length") / F.log(F.lit(1 / threshold)))
-    # Edits make rare signatures that no other set has.  The set with the fewest of
-    # these is closest to what its copies have in common, so others are compared with it.
+    # Edits make rare signatures that no other set has.  The sets with the fewest of
+    # these are closest to what copies have in common, so others are compared with them.
     met = small_table(
         listed.join(shared, "s").withColumn("typical", F.count("s").over(Window.partitionBy("hashed")))
-        .select(F.struct("typical", "hashed", "length", "place").alias("one"), F.explode(F.array(
+        .select(F.struct("typical", "hashed", "length", "place", "parity").alias("one"), F.explode(F.array(
             F.xxhash64("s", length_class), F.xxhash64("s", length_class + 1))).alias("part")), "signature-parts")
-    first = (met.groupBy("part").agg(F.max("one").alias("other"), F.min("one").alias("last"))
-             .where("other > last").drop("last"))
-    members = met.join(first, "part")
-
-    stars = (members.where((F.col("one") != F.col("other")) & _can_match(F.col("one"), F.col("other"), threshold))
+    by_rank = Window.partitionBy("part").orderBy(F.desc("one"))
+    centres = (met.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= CENTRES)
+               .select("part", F.col("one").alias("other")))
+    stars = (met.join(centres, "part")
+             .where((F.col("one") < F.col("other")) & _can_match(F.col("one"), F.col("other"), threshold))
              .select(F.col("one.hashed").alias("a"), F.col("other.hashed").alias("b")).distinct())
     links = _similar(stars, sets, threshold).checkpoint()
-    known = members.select("part", "one", F.col("one.hashed").alias("node")).join(
+    known = met.select("part", "one", F.col("one.hashed").alias("node")).join(
         connected_components(links), "node", "left").select("part", "one", F.coalesce("component", "node").alias("group"))
     apart = known.groupBy("part").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     known = small_table(known.join(apart.select("part", "least"), "part"), "unconnected-parts")
