@@ -141,8 +141,9 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets are cheap.
     """
     counts = small_table(signature_counts(sets), "signature-counts")
-    listed = sets.where(F.size("own") > 0).withColumn("counts", counts.scalar()).select(
-        "hashed", F.size("own").alias("length"), parity(F.col("own")).alias("parity"),
+    # The parity is made before the signatures become rows, once per set.
+    listed = sets.where(F.size("own") > 0).withColumns({"counts": counts.scalar(), "parity": parity(F.col("own"))}).select(
+        "hashed", "parity", F.size("own").alias("length"),
         F.posexplode(rarest(F.col("own"), F.col("counts"), threshold)).alias("place", "s"))
     # Few of them occur twice; knowing these first spares moving all others again.
     shared = small_table(listed.groupBy("s").count().where("count > 1").select("s"), "shared-signatures")
