@@ -6,6 +6,10 @@ the same form: a card number stays a valid card number, a date a real date.
 The mapping is one to one, so equal values stay equal in all documents and can
 be joined, but only the holder of the key can trace a pseudonym back.
 
+Telephone numbers are found with a country code after a plus, or with separators
+in the groupings usual for national numbers.  Dates are found in digits with a
+four-digit year; months in words and two-digit years stay.
+
 Everything here is column expressions; texts never leave Spark's engine.
 """
 
@@ -25,13 +29,41 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Candidates by kind, as they look from their first character on.
 EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 IP = rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
-DATE = r"(?<!\d-)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\w|-\d)"
-PHONE = r"\+?1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w)"
+YEAR, MONTH, DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+#: The year comes first or last, with the same separator twice.
+DATE = "(?:" + "|".join(
+    rf"(?<!\d{s})(?:{YEAR}{s}(?:0[1-9]|1[0-2]){s}(?:0[1-9]|[12]\d|3[01])|(?:{DAY}{s}{MONTH}|{MONTH}{s}{DAY}){s}{YEAR})(?!\w|{s}\d)"
+    for s in ("-", r"\.", "/")) + ")"
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
+SPACE = r"[ \xA0]"
+GAP = r"[ \xA0.-]"
+#: A date or an address after a telephone number is not part of it.
+INSIDE = rf"(?!{SPACE}(?:{DATE}|{IP}))"
+#: A plus and 8 to 15 digits.
+INTERNATIONAL = (rf"\+(?:1{GAP}?\(?\d{{3}}\)?{GAP}?\d{{3}}{GAP}?\d{{4}}(?!\w)"
+                 rf"|[1-9](?:{INSIDE}[ \xA0()./-]{{0,3}}\d){{7,14}}(?!\w))")
+#: Numbers without a plus need separators, which tell them from other numbers.
+NATIONAL = "(?:" + "|".join((
+    rf"1{GAP}?\(?\d{{3}}\)?{GAP}?\d{{3}}{GAP}\d{{4}}",
+    rf"(?:\(\d{{3}}\){GAP}?|\d{{3}}{GAP})\d{{3}}{GAP}\d{{4}}",
+    # An area code in brackets, which is not a year.
+    rf"\((?!{YEAR}\))\d{{2,5}}\){GAP}?\d{{3,5}}{GAP}?\d{{3,5}}",
+    # A leading zero and at least eight more digits.
+    rf"(?=\(?0(?:{INSIDE}[ \xA0()/-]{{0,3}}\d){{8}})\(?0\d{{1,5}}(?:{INSIDE}[ \xA0()/-]{{1,3}}\d{{2,8}}){{1,4}}", r"0\d(?:\.\d\d){4}",
+    # Nine or eleven digits in the groups usual for telephones; round numbers are amounts.
+    rf"[6-9]\d\d(?:(?:[ \xA0-]\d\d){{3}}|(?!{SPACE}\d{{3}}{SPACE}000)(?:[ \xA0-]\d{{3}}){{2}})",
+    r"[89]\d[ \xA0-]\d{3}(?:[ \xA0-]\d\d){2}", r"\d{3}(?:[ \xA0-]\d{4}){2}")) + ")"
+#: Not the end of a longer number such as 12 045 678 901.
+PHONE = (rf"(?:{INTERNATIONAL}|(?<!\d[./-])(?!(?<=\d{SPACE})\d{{3}}{SPACE}\d{{3}}{SPACE}\d{{3}}(?!\d))"
+         rf"{NATIONAL}(?!\w|{GAP}?\d{{3}}(?!\d)|[./-]\d))")
+#: What a + is followed by: country codes have one, two or three digits.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Any of them, tried only where a word or number begins.
-ANY = rf"(?<![A-Za-z0-9_])(?:(?=[+\d])(?:{IP}|{DATE}|{PHONE}|{CARD})|{EMAIL})"
+ANY = rf"(?<![A-Za-z0-9_])(?:(?=[+(\d])(?:{IP}|{DATE}|{CARD}|{PHONE})|{EMAIL})"
 #: The days from 1900 to 2099 are 319 times 229, the sizes of a date's two halves.
 FIRST_DAY, DATE_HALVES = "1900-01-01", (319, 229)
+#: A date is permuted until it can be written like the original; far fewer turns do.
+DATE_TURNS = 300
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -81,6 +113,47 @@ def permute_characters(value: Column, key: str) -> Column:
     return _let(halves, lambda s: F.concat(s["a"], s["b"]))
 
 
+def permute_date(value: Column, key: str) -> Column:
+    """A one-to-one map of dates that keeps their notation; NULL for a day that does not exist.
+
+    Day and month keep their places and numbers of digits.  Where both are 12
+    or less, so that either may be the day, this also holds for the pseudonym.
+    """
+    part = F.split(value, "[./-]")
+    year_first, month_first = F.length(part[0]) == 4, part[1].cast("int") > 12
+    year = F.when(year_first, part[0]).otherwise(part[2])
+    month = F.when(year_first | month_first, part[F.when(year_first, 1).otherwise(0)]).otherwise(part[1])
+    day = F.when(year_first, part[2]).when(month_first, part[1]).otherwise(part[0])
+    written = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    number = F.datediff(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+
+    def date(n: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), n.cast("int"))
+
+    def alike(n: Column) -> Column:
+        return year_first | (((F.day(date(n)) > 12) == (day.cast("int") > 12))
+                             & ((F.length(day) == 2) | (F.day(date(n)) < 10))
+                             & ((F.length(month) == 2) | (F.month(date(n)) < 10)))
+
+    def again(state: Column, turn: Column) -> Column:
+        n = state["n"]
+        moved = permute_pair(F.floor(n / DATE_HALVES[1]), n % DATE_HALVES[1], tuple(map(F.lit, DATE_HALVES)), key)
+        return F.when(state["done"], state).otherwise(_let(
+            _let(moved, lambda m: m["a"] * DATE_HALVES[1] + m["b"]),
+            lambda m: F.struct(m.alias("n"), alike(m).alias("done"))))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.when(year_first, 1).otherwise(DATE_TURNS)),
+                        F.struct(number.cast("long").alias("n"), number.isNull().alias("done")), again)["n"]
+
+    def write(n: Column) -> Column:
+        d = F.lpad(F.day(date(n)).cast("string"), F.length(day), F.lit("0"))
+        m = F.lpad(F.month(date(n)).cast("string"), F.length(month), F.lit("0"))
+        y, mark = F.year(date(n)).cast("string"), F.regexp_extract(value, "[./-]", 0)
+        return F.when(year_first, F.concat(y, mark, m, mark, d)).when(
+            month_first, F.concat(m, mark, d, mark, y)).otherwise(F.concat(d, mark, m, mark, y))
+    return _let(found, write)
+
+
 def check_digit(number: Column) -> Column:
     """The digit that completes a card number; separators are ignored."""
     digits = F.split(F.reverse(F.regexp_replace(number, r"\D", "")), "")
@@ -96,31 +169,28 @@ def pseudonym(value: Column, key: str) -> Column:
 
     Addresses and dates are permuted as numbers.  Of a card number the digits
     between the first and the check digit are permuted, of a telephone number
-    those after the country code, of an e-mail address the part before the @.
+    those after the country code or, without one, after the first digit, of an
+    e-mail address the part before the @.
     """
     is_email, is_ip = F.contains(value, F.lit("@")), value.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$")
-    is_date, is_phone = value.rlike(r"^\d{4}-\d\d-\d\d$"), value.rlike(r"^\+?1\D|^\+")
-    is_card = (~is_ip & ~is_phone & value.between("2", "7")
+    is_date = value.rlike(r"^(?:\d{4}([./-])\d\d\1\d\d|\d\d?([./-])\d\d?\2\d{4})$")
+    is_phone = ~(is_email | is_ip | is_date | value.rlike(f"^{CARD}$"))
+    is_card = (~is_ip & ~is_date & ~is_phone & value.between("2", "7")
                & (F.right(value, F.lit(1)) == check_digit(F.substr(value, F.lit(1), F.length(value) - 1))))
 
     part = F.transform(F.split(value, r"\."), lambda p: F.when(is_ip, p.cast("long")))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    numbers = permute_pair(
-        F.when(is_ip, part[0] * 256 + part[1]).otherwise(F.floor(day / DATE_HALVES[1])),
-        F.when(is_ip, part[2] * 256 + part[3]).otherwise(day % DATE_HALVES[1]),
-        tuple(F.when(is_ip, 1 << 16).otherwise(n) for n in DATE_HALVES), key)
-    as_number = _let(numbers, lambda n: F.when(is_ip, F.concat_ws(
-        ".", F.floor(n["a"] / 256), n["a"] % 256, F.floor(n["b"] / 256), n["b"] % 256)).otherwise(
-        F.date_add(F.lit(FIRST_DAY).cast("date"), (n["a"] * DATE_HALVES[1] + n["b"]).cast("int")).cast("string")))
-
-    start = F.when(is_email, 0).when(is_phone, F.instr(value, "1")).otherwise(1)
+    address = _let(permute_pair(part[0] * 256 + part[1], part[2] * 256 + part[3], (F.lit(1 << 16), F.lit(1 << 16)), key),
+                   lambda n: F.concat_ws(".", F.floor(n["a"] / 256), n["a"] % 256, F.floor(n["b"] / 256), n["b"] % 256))
+
+    start = F.when(is_email, 0).when(is_phone, F.length(F.regexp_extract(
+        value, rf"{COUNTRY}|^\(?\d", 0))).otherwise(1)
     stop = F.when(is_email, F.instr(value, "@") - 1).when(is_phone, F.length(value)).otherwise(F.length(value) - 1)
     changed = F.concat(F.substr(value, F.lit(1), start),
                        permute_characters(F.substr(value, start + 1, stop - start), key))
     as_text = _let(changed, lambda c: F.when(is_card, F.concat(c, check_digit(c)))
                    .otherwise(F.concat(c, F.substr(value, stop + 1))))
 
-    return (F.when(is_ip | is_date, F.coalesce(as_number, value))
+    return (F.when(is_ip, address).when(is_date, F.coalesce(permute_date(value, key), value))
             .when(is_email | is_phone | is_card, as_text).otherwise(value))
 
 
