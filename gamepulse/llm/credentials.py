@@ -22,9 +22,9 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "guess")
-#: Names that announce a credential, and the value after them.
+#: Names that announce a credential, alone or at the end of a longer name, and the value after them.
 ANNOUNCED = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key)
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key)
         ["']?\s{0,4}(?:[:=]>?|\bis\b)\s{0,4}["']?([^\s"'<>,;]{6,200})""",
     re.ASCII | re.IGNORECASE | re.VERBOSE)
 #: One of these is in every text that names a credential.
