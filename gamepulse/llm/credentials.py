@@ -25,7 +25,8 @@ KINDS = ("assign", "access", "hex", "guess")
 #: Names that announce a credential, alone or at the end of a longer name, and the value after them.
 ANNOUNCED = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key)
-        ["']?\s{0,4}(?:[:=]>?|\bis\b)\s{0,4}["']?([^\s"'<>,;]{6,200})""",
+        ["']?\s{0,4}(?:[:=]>?|\bis\b)\s{0,4}
+        (?:"([^\s"]{6,})"|'([^\s']{6,})'|["']?([^\s"'<>,;]{6,}))""",
     re.ASCII | re.IGNORECASE | re.VERBOSE)
 #: One of these is in every text that names a credential.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
@@ -50,39 +51,43 @@ def _character_bits(c: str) -> float:
     return math.log2(26) if c.isascii() and c.isalpha() else math.log2(33)
 
 
-def _run_length(value: str, start: int, step: str) -> int:
-    """Length of the run from ``start`` that repeats a character or walks along ``step`` either way."""
-    end, way = start + 1, 0
-    while end < len(value):
+def _run_lengths(value: str, step: str) -> list[int]:
+    """For each start, the length of the run that repeats a character or walks along ``step`` either way."""
+    at = [step.find(c) for c in value]
+    runs, way = [1] * len(value), None
+    for i in range(len(value) - 2, -1, -1):
         if not step:
-            move = 0 if value[end] == value[end - 1] else None
+            move = 0 if value[i] == value[i + 1] else None
         else:
-            here, there = step.find(value[end - 1]), step.find(value[end])
-            move = there - here if min(here, there) >= 0 and abs(there - here) == 1 else None
-            move = move if way in (0, move) else None
-        if move is None:
-            break
-        way, end = move, end + 1
-    return end - start
+            move = at[i + 1] - at[i] if min(at[i], at[i + 1]) >= 0 and abs(at[i + 1] - at[i]) == 1 else None
+        if move is not None:
+            runs[i] = runs[i + 1] + 1 if move == way else 2
+        way = move
+    return runs
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, enough: float = math.inf) -> float:
     """Guesses for ``value`` as a power of two, by its cheapest division into spans.
 
     ``least[i]`` is the cost of the first ``i`` characters.  Every span costs
     what finding it among its kind takes, and one bit for the choice of kind.
+    Divisions that cost ``enough`` are not followed further; if all do, the
+    result is infinite.
     """
-    low = value.lower()
+    low = "".join(c.lower()[0] for c in value)
+    runs = [_run_lengths(low, row) for row in ("", *KEY_ROWS)]
     least = [0.0] + [math.inf] * len(value)
     for i, c in enumerate(value):
+        if least[i] >= enough:
+            continue
         spans = [(1, _character_bits(c))]
         for word, bits in WORD_BITS.items():
             if low.startswith(word, i):
                 spans.append((len(word), bits + 1 + (value[i:i + len(word)] != word)))
         if found := DATE.match(value, i):
             spans.append((len(found[0]), DAYS_BITS + 1))
-        for row in ("", *KEY_ROWS):
-            if (n := _run_length(low, i, row)) >= 3:
+        for lengths in runs:
+            if (n := lengths[i]) >= 3:
                 spans += [(k, math.log2(len(KEY_ROWS) * 10 * k) + 1) for k in {3, n // 2, n} if k >= 3]
         for length, bits in spans:
             least[i + length] = min(least[i + length], least[i] + bits)
@@ -93,7 +98,8 @@ def find_secrets(text: str | None, hard_to_guess: float = HARD_TO_GUESS) -> list
     """``kind, start, end`` of each secret, in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are the known formats; ``guess`` marks
-    announced values outside of them that are too hard to guess.
+    announced values that are too hard to guess, or of which a known format
+    covers only a part.
     """
     text = text or ""
     lower = text.lower()
@@ -103,9 +109,12 @@ def find_secrets(text: str | None, hard_to_guess: float = HARD_TO_GUESS) -> list
     if any(hint in lower for hint in HINTS):
         spans += [("assign", m.start(), m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
         known = list(spans)
-        spans += [("guess", m.start(1), m.end(1)) for m in ANNOUNCED.finditer(text)
-                  if not any(start < m.end(1) and m.start(1) < end for _, start, end in known)
-                  and guess_bits(m[1]) >= hard_to_guess]
+        for m in ANNOUNCED.finditer(text):
+            start, end = m.span(m.lastindex)
+            near = [(a, b) for _, a, b in known if a < end and start < b]
+            if not any(a <= start and end <= b for a, b in near) and (
+                    near or guess_bits(text[start:end], hard_to_guess) >= hard_to_guess):
+                spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
