@@ -3,6 +3,9 @@
 A directory maps the first bits of a document's hash to its shard.  A shard over
 the limit, and only that one, splits in two on the next bit.  Adding documents
 later splits the shards they overfill and leaves the others as they are.
+
+:func:`assign_shards` finds the shard of every row, and :func:`write_shards`
+stores the rows in one folder per shard.
 """
 
 from __future__ import annotations
@@ -12,12 +15,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import read_corpus
-from gamepulse.session import checkpoint_root
+from gamepulse.llm.corpus import read_corpus, small_table
+from gamepulse.session import checkpoint_root, work_folder
+
+#: Bytes of text that one task writes.  Larger shards get several files.
+FILE_BYTES = 8 << 20
+#: The shards of so many rows fit into every executor's memory, which spares moving the texts to them.
+HELD_ROWS = 1_000_000
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, bytes, shard, shard_bytes, shard_docs``: one row per row of ``docs``.
+    """``docs`` with ``bytes, shard, shard_bytes, shard_docs``.
 
     ``shard`` is the path of hash bits that leads to the shard, so the shards
     of a key are those whose path its hash starts with.  ``bytes`` is the
@@ -29,9 +37,11 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     checkpoint_root(docs.sparkSession)
-    open_rows = docs.select(
-        F.col(key).alias("_key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
-        F.xxhash64(F.col(key)).alias("_hash"), F.monotonically_increasing_id().alias("_row")).checkpoint()
+    # Stored once, so that a row keeps its number while its shard is sought.
+    rows = small_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    open_rows = rows.select(
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
+        F.xxhash64(F.col(key)).alias("_hash"), "_row").checkpoint()
     total = open_rows.agg(F.sum("bytes")).first()[0] or 0
     # An even split needs at least this many bits, so the directory starts with them.
     depth = max(0, math.floor(math.log2(max(1, total / max_bytes))))
@@ -44,23 +54,35 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
             (F.min("_hash") == F.max("_hash")).alias("_same"))
         sized = open_rows.join(sizes, "shard").checkpoint()
         fits = (F.col("shard_bytes") <= max_bytes) | (F.col("shard_docs") == 1)
-        settled.append(sized.where(fits).select(F.col("_key").alias(key), "bytes", "shard",
-                                                "shard_bytes", "shard_docs"))
+        settled.append(sized.where(fits).select("_row", "bytes", "shard", "shard_bytes", "shard_docs"))
         over = sized.where(~fits)
         if over.isEmpty():
             break
         bit = F.substr(bits, F.col("_depth") + 1, F.lit(1))
         open_rows = over.select(
-            "_key", "bytes", "_row",
+            "bytes", "_row",
             F.when(F.col("_same"), F.xxhash64("_row", F.length("shard"))).otherwise(F.col("_hash")).alias("_hash"),
             F.concat("shard", F.when(F.col("_same"), F.lit("r")).otherwise(bit)).alias("shard"),
             F.when(F.col("_same"), F.lit(0)).otherwise(F.col("_depth") + 1).alias("_depth"))
     result = settled[0]
     for part in settled[1:]:
         result = result.union(part)
-    return result
+    found = small_table(result, "shards-of-rows")
+    return rows.join(F.broadcast(found) if found.count() <= HELD_ROWS else found, "_row").drop("_row")
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Store the rows of :func:`assign_shards` under ``path`` and return them as stored.
+
+    Each shard is a folder ``folder=s<shard>`` of Parquet files; ``path`` must not exist yet.
+    """
+    files = F.ceil(F.col("shard_bytes") / FILE_BYTES)
+    part = F.pmod(F.xxhash64(*sharded.columns), F.greatest(files, F.lit(1)))
+    (sharded.withColumns({"folder": F.concat(F.lit("s"), "shard"), "_part": part})
+     .repartition("folder", "_part").drop("_part").write.partitionBy("folder").parquet(path))
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, with at most 64 MiB of text per shard."""
-    return assign_shards(read_corpus(spark, root), max_bytes=64 << 20)
+    """All documents, stored in shards of at most 64 MiB of text."""
+    return write_shards(assign_shards(read_corpus(spark, root), max_bytes=64 << 20), work_folder(spark, "shards"))
