@@ -3,7 +3,8 @@
 Common words such as "the" or "und" are spread over running prose but rare in
 menus, lists and advertisements.  Each one anchors a signature: a chain of the
 next content words.  Texts with the same prose share most signatures whatever
-surrounds it.
+surrounds it.  Common words are listed for four languages and counted in the
+corpus for others.  In a text with hardly any of them every word is an anchor.
 
 To find similar texts in a whole corpus, signature sets are partitioned by
 length, as sets of very different lengths cannot be similar.  Within a length,
@@ -33,24 +34,53 @@ ANCHORS = """the a an and of to in is are was for it that on by be as at or with
 le la les un une des du et est en que pour dans au
 der die das den dem ein eine und ist zu von mit für auf
 el los las una y es de con por para se lo no""".split()
+#: A word that makes up this share of all words in a corpus is common there.
+COMMON_SHARE, MOST_COMMON = 0.002, 100
+#: A text with fewer signatures than one in so many words has hardly any common words.
+SPARSE = 25
 
 
-def signatures(text: Column) -> Column:
+def words_of(text: Column) -> Column:
+    """The text's words in lower case."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def common_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """``ANCHORS`` and the most frequent words of ``docs``."""
+    counts = small_table(docs.select(F.explode(words_of(F.col(text))).alias("w")).groupBy("w").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    found = (counts.where((F.col("count") >= COMMON_SHARE * total) & F.col("w").rlike(r"^\p{L}+$"))
+             .orderBy(F.desc("count"), "w").limit(MOST_COMMON).collect())
+    return sorted({*ANCHORS, *(r["w"] for r in found)})
+
+
+def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     """The text's signatures as an array of hashes, each once.
 
     A signature is an anchor with the next two content words, of which the
     second may follow up to two further anchors.  The first word of a text
     counts as an anchor, so only texts without a word, NULL included, have none.
+    If anchors are too rare to cover the text, all chains of three words are
+    signatures.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-
     def anchored(w: Column, i: Column, all_words: Column) -> Column:
         after = [F.get(all_words, i + k) for k in range(1, 5)]
-        second = F.when(~after[1].isin(ANCHORS), after[1]).when(~after[2].isin(ANCHORS), after[2]).otherwise(after[3])
-        return F.when((i == 0) | (w.isin(ANCHORS) & ~after[0].isin(ANCHORS)), F.xxhash64(w, after[0], second))
+        second = F.when(~after[1].isin(anchors), after[1]).when(~after[2].isin(anchors), after[2]).otherwise(after[3])
+        return F.when((i == 0) | (w.isin(anchors) & ~after[0].isin(anchors)), F.xxhash64(w, after[0], second))
+
+    def chains(all_words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(all_words) - 3, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(all_words, i + k) for k in range(3)]))
+
+    def chosen(all_words: Column) -> Column:
+        found = F.filter(F.transform(all_words, lambda w, i: anchored(w, i, all_words)), lambda s: s.isNotNull())
+        # The first word's signature says nothing about the rest, unless it is an anchor itself.
+        extra = F.when(F.get(all_words, F.lit(0)).isin(anchors), 0).otherwise(1)
+        return _let(found, lambda s: F.when(
+            (F.size(s) - extra) * SPARSE < F.size(all_words), chains(all_words)).otherwise(s))
 
-    return F.array_distinct(_let(words, lambda all_words: F.filter(
-        F.transform(all_words, lambda w, i: anchored(w, i, all_words)), lambda s: s.isNotNull())))
+    return F.array_distinct(_let(words_of(text), lambda all_words: F.when(
+        F.size(all_words) > 0, chosen(all_words)).otherwise(F.array().cast("array<bigint>"))))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -192,6 +222,7 @@ def fingerprints_under_edits(spark: SparkSession, root: str) -> DataFrame:
     through texts with at least 0.8 of their signatures in common.
     """
     docs = read_corpus(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    anchors = common_words(docs)
     rows, window = with_next(docs, "doc_id")
     size = F.length("text")
     replaced = F.floor(size / 4).cast("int")
@@ -199,7 +230,7 @@ def fingerprints_under_edits(spark: SparkSession, root: str) -> DataFrame:
     signed = rows.withColumn("edited", edited).select(
         "doc_id", "text", "_block", "_borrowed", size.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        signatures(F.col("text")).alias("own"), signatures(F.col("edited")).alias("after"))
+        signatures(F.col("text"), anchors).alias("own"), signatures(F.col("edited"), anchors).alias("after"))
     compared = small_table(
         signed.withColumn("next", F.lead("own").over(window)).where(~F.col("_borrowed"))
         .select("doc_id", "n_chars", "edited_sha256", "own", set_hash(F.col("own")).alias("hashed"),
