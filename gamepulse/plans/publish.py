@@ -1,10 +1,9 @@
 """Publishing the KPI tables, the dashboard data, backfills and the nightly refresh.
 
-Each published table is replaced atomically: computed in full into a
-staging folder, then moved into place (``publish_atomically``).  A run that
-stops midway leaves the previous tables intact, and a rerun on the same
-input writes identical tables, so the nightly job restarts by simply
-running again.
+Tables are published as versions (:mod:`gamepulse.sources.versions`): computed in
+full, then shown to readers together in one step.  A run that stops midway
+leaves the previous tables in place, and a rerun on the same input writes
+identical ones, so the nightly job restarts by simply running again.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from gamepulse.operators.reports import DASHBOARD_VARIANTS, chart_series_from, w
 from gamepulse.operators.retention import retention, variant_summary
 from gamepulse.plans.loading import load_tables
 from gamepulse.session import work_folder
-from gamepulse.sources.tables import (finish_publishing, path_exists, publish_atomically,
-                                      publish_together, read_any, read_table)
+from gamepulse.sources.tables import is_stored, publish_together, read_any, read_table
+from gamepulse.sources.versions import current
 
 KPI_TABLES = ("dau_daily", "wau_weekly", "mau_monthly", "revenue_daily", "ab_retention")
 
@@ -71,12 +70,9 @@ def build_dashboard(spark: SparkSession, publish_root: str, variants=DASHBOARD_V
     t = {n: read_table(spark, publish_root, n, fmt=fmt) for n in KPI_TABLES}
     named = with_month_name(t["mau_monthly"])
     summary = variant_summary(t["ab_retention"], variants)
-    publish_atomically(spark, named.coalesce(1), publish_root, "mau_with_month_name", fmt=fmt)
-    publish_atomically(spark, summary.coalesce(1), publish_root, "variant_d1_summary", fmt=fmt)
-    series = chart_series_from(t["dau_daily"], t["wau_weekly"], named, t["revenue_daily"],
-                               read_table(spark, publish_root, "variant_d1_summary", fmt=fmt),
-                               variants)
-    publish_atomically(spark, series.coalesce(1), publish_root, "dashboard_chart_series", fmt=fmt)
+    series = chart_series_from(t["dau_daily"], t["wau_weekly"], named, t["revenue_daily"], summary, variants)
+    publish_together(spark, {"mau_with_month_name": named.coalesce(1), "variant_d1_summary": summary.coalesce(1),
+                             "dashboard_chart_series": series.coalesce(1)}, publish_root, fmt=fmt)
     return read_table(spark, publish_root, "dashboard_chart_series", fmt=fmt)
 
 
@@ -88,6 +84,7 @@ def backfill_days(spark: SparkSession, root: str, publish_root: str, start: str,
     day-partitioned source is pruned to the range.  Published rows of other
     days are carried over unchanged.
     """
+    since = current(spark, publish_root.rstrip("/"))
     lo, hi = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     sessions = read_table(spark, root, "play_sessions")
     sessions = sessions.where(utc_date("session_start_utc").between(lo, hi))
@@ -98,7 +95,7 @@ def backfill_days(spark: SparkSession, root: str, publish_root: str, start: str,
     publish_together(spark, {
         name: read_any(spark, f"{publish_root}/{name}").where(~in_range).unionByName(fresh)
         .orderBy("day").coalesce(1)
-        for name, fresh in (("dau_daily", new_dau), ("revenue_daily", new_rev))}, publish_root)
+        for name, fresh in (("dau_daily", new_dau), ("revenue_daily", new_rev))}, publish_root, since=since)
     out = (read_any(spark, f"{publish_root}/dau_daily").where(in_range)
            .join(read_any(spark, f"{publish_root}/revenue_daily").where(in_range), "day", "full"))
     return out.select("day", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
@@ -125,8 +122,7 @@ def build_dashboard_data(spark: SparkSession, root: str,
                          publish_root: str | None = None) -> DataFrame:
     """Dashboard data from published KPI tables, publishing them first when absent."""
     publish_root = publish_root or work_folder(spark, "kpis")
-    finish_publishing(spark, publish_root)
-    if not all(path_exists(spark, f"{publish_root}/{n}") for n in KPI_TABLES):
+    if not all(is_stored(spark, f"{publish_root}/{n}") for n in KPI_TABLES):
         export_kpis(spark, root, publish_root)
     return build_dashboard(spark, publish_root)
 
@@ -135,8 +131,7 @@ def backfill_kpi_days(spark: SparkSession, root: str, publish_root: str | None =
                       start: str = "2025-03-01", end: str = "2025-03-31") -> DataFrame:
     """Recompute March 2025 in the published daily KPI tables."""
     publish_root = publish_root or work_folder(spark, "kpis")
-    finish_publishing(spark, publish_root)
-    if not all(path_exists(spark, f"{publish_root}/{n}") for n in ("dau_daily", "revenue_daily")):
+    if not all(is_stored(spark, f"{publish_root}/{n}") for n in ("dau_daily", "revenue_daily")):
         export_kpis(spark, root, publish_root)
     return backfill_days(spark, root, publish_root, start, end)
 

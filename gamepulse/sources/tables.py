@@ -1,89 +1,105 @@
-"""Reading, writing and listing stored tables.
-
-A data set is a folder holding one entry per table: either a single Parquet
-file ``<name>.parquet`` (as raw exports arrive) or a folder ``<name>/`` of
-Parquet parts, possibly partitioned by day (as this library writes them).
-Tables are always read with their declared schema, never inferred, so an
-empty partitioned table still has columns and a missing table is an error.
+"""Reading, writing and publishing stored tables.
+
+A data set is a folder.  Tables come as raw exports, a Parquet file
+``<name>.parquet`` or a folder ``<name>/`` of Parquet parts, or they were
+published by this library (:mod:`gamepulse.sources.versions`), in which case
+readers get the version that the newest switch names.  Tables are always read
+with their declared schema, never inferred, so an empty table still has columns
+and a missing table is an error.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gamepulse.session import use_utc
 from gamepulse.sources.schemas import TableSpec, spec_of
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+from gamepulse.sources.versions import (Switch, Version, current, entries, hadoop_path, read_version,
+                                        switch_to)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created earlier in the same run."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     fs.delete(jpath, True)
 
 
-def list_entries(spark: SparkSession, root: str) -> list[str]:
-    """Names of the entries directly under ``root`` (files and folders)."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the raw and published tables under ``root``, sorted.
+
+    Names that start with '_' or '.' are bookkeeping, not tables.
+    """
+    if not path_exists(spark, root):
         raise FileNotFoundError(f"no data set at {root}")
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
+    names = {n.removesuffix(".parquet") for n in entries(spark, root)} | set(current(spark, root.rstrip("/")).tables)
+    return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
-    """Location of table ``name`` under ``root``; raises when it is absent."""
-    root = root.rstrip("/")
-    finish_publishing(spark, root)
-    for candidate in (f"{root}/{name}", f"{root}/{name}.{fmt}"):
-        if path_exists(spark, candidate):
-            return candidate
-    raise FileNotFoundError(f"table {name!r} is not stored under {root}")
+def published(spark: SparkSession, path: str) -> tuple[str, str, Version] | None:
+    """Data set folder, name and current version of the published table at ``path``.
+
+    The name is the path's last part, or its last two as in ``_quarantine/purchases``.
+    """
+    parts = path.rstrip("/").split("/")
+    for length in (1, 2):
+        root, name = "/".join(parts[:-length]), "/".join(parts[-length:])
+        version = current(spark, root).tables.get(name) if root else None
+        if version:
+            return root, name, version
+    return None
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was published or written at ``path``."""
+    return published(spark, path) is not None or holds_data(spark, path)
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               spec: TableSpec | None = None, fmt: str = "parquet") -> DataFrame:
+               spec: TableSpec | None = None, fmt: str = "parquet", partition: str | None = None) -> DataFrame:
     """Scan a stored table by name with its declared schema.
 
-    Game tables and published KPI tables are both declared.  ``fmt`` is
-    ``parquet`` or ``csv`` (with a header row).  Every stored row is returned
-    unchanged, repeats included.  Columns that a partitioned layout adds
-    (such as ``session_day``) are not part of the declared schema and are
-    dropped; the declared order is kept.
+    Game tables and published KPI tables are both declared.  ``fmt`` is the
+    format of raw exports, ``parquet`` or ``csv`` (with a header row).  Every
+    stored row is returned unchanged, repeats included.  The column that a
+    partitioned layout adds (such as ``day``) is not part of the declared schema
+    and is dropped unless named as ``partition``; the declared order is kept.
     """
     use_utc(spark)
-    spec = spec or spec_of(name)
-    path = table_path(spark, root, name, fmt)
-    reader = spark.read.schema(spec.schema)
+    root, spec = root.rstrip("/"), spec or spec_of(name)
+    columns = [*spec.column_names, *([partition] if partition else [])]
+    version = current(spark, root).tables.get(name)
+    if version:
+        return read_version(spark, root, name, version).select(*columns)
+    path = next((p for p in (f"{root}/{name}", f"{root}/{name}.{fmt}") if path_exists(spark, p)), None)
+    if path is None:
+        raise FileNotFoundError(f"table {name!r} is not stored under {root}")
+    schema = spec.schema.add(partition, "date") if partition else spec.schema
+    reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true")
     try:
         df = reader.format(fmt).load(path)
     except AnalysisException as exc:  # an empty folder has no files to list
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], spec.schema)
+            return spark.createDataFrame([], schema)
         raise
-    return df.select(*spec.column_names)
+    return df.select(*columns)
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
     """Read a table this library wrote (its own schema is stored with it)."""
     use_utc(spark)
-    finish_publishing(spark, path.rstrip("/").rsplit("/", 1)[0])
-    return spark.read.parquet(path)
+    found = published(spark, path)
+    return read_version(spark, *found) if found else spark.read.parquet(path)
 
 
 class GameData:
@@ -106,18 +122,23 @@ class GameData:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: str | None = None, fmt: str = "parquet") -> None:
+                partition_by: str | None = None, fmt: str = "parquet", sort_by: tuple[str, ...] = ()) -> None:
     """Bulk-write ``df`` as Parquet (or CSV with a header), optionally partitioned.
 
     Rows are first rebalanced on the partition column: small days share a
     task and become one file each, large ones are split over several tasks.
+    With ``sort_by``, each file is sorted by these columns, so that readers can
+    skip those parts of it that a filter on them excludes.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     if fmt not in ("parquet", "csv"):
         raise ValueError("fmt must be 'parquet' or 'csv'")
     if partition_by is not None:
-        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        balanced = df.hint("rebalance", partition_by)
+        if sort_by:
+            balanced = balanced.sortWithinPartitions(partition_by, *sort_by)
+        writer = balanced.write.partitionBy(partition_by)
     else:
         writer = df.write
     if fmt == "csv":
@@ -127,72 +148,42 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` has anything but the traces of a write that was stopped."""
-    fs, folder = _fs(spark, path)
-    return fs.exists(folder) and any(not st.getPath().getName().startswith(("_", "."))
-                                     for st in fs.listStatus(folder))
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    fs, there = _fs(spark, target)
-    fs.mkdirs(there.getParent())
-    if not fs.rename(_fs(spark, source)[1], there):
-        raise OSError(f"could not move {source} to {target}")
-
+    return any(not name.startswith(("_", ".")) for name in entries(spark, path))
 
-def _swap(spark: SparkSession, ready: str, final: str, displaced: str) -> None:
-    """Move ``final`` aside and ``ready``, unless it is empty, to its place."""
-    if path_exists(spark, final):
-        _move(spark, final, displaced)
-    if holds_data(spark, ready):
-        _move(spark, ready, final)
 
-
-def finish_publishing(spark: SparkSession, root: str) -> None:
-    """Put complete results in place that a stopped run left under ``root/_ready``.
-
-    Everything that reads or replaces tables calls this first, so readers see
-    either all tables of a run or none, wherever the run stopped.
-    """
-    if not path_exists(spark, f"{root}/_ready"):
-        return
-    for run in list_entries(spark, f"{root}/_ready"):
-        for entry in list_entries(spark, f"{root}/_ready/{run}"):
-            ready, name = f"{root}/_ready/{run}/{entry}", entry.replace("+", "/")
-            if not run.endswith("-days"):
-                _swap(spark, ready, f"{root}/{name}", f"{root}/_replaced/{run}/{entry}")
-                continue
-            for day in list_entries(spark, ready):
-                if "=" in day:
-                    _swap(spark, f"{ready}/{day}", f"{root}/{name}/{day}", f"{root}/_replaced/{run}/{entry}/{day}")
+def write_version(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None,
+                  fmt: str = "parquet", sort_by: tuple[str, ...] = ()) -> Version:
+    """Write ``df`` as a new version of table ``name``, which no reader gets before a switch to it."""
+    folder = f"_tables/{name}/version={uuid.uuid4().hex[:12]}x"
+    write_table(df, f"{root}/{folder}", "overwrite", partition_by, fmt, sort_by)
+    folders = [folder] if partition_by is None else [
+        f"{folder}/{part}" for part in entries(spark, f"{root}/{folder}") if "=" in part]
+    return Version(df.schema.json(), fmt, folders)
 
 
 def publish_together(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                      partition_by: str | None = None, fmt: str = "parquet",
-                     days: list[str] | None = None) -> None:
+                     parts: list[str] | None = None, since: Switch | None = None, note: dict | None = None) -> Switch:
     """Replace tables under ``root``, all of them or, if the run stops before, none.
 
-    The rows are written completely to a staging folder.  Renaming that folder
-    to ``_ready`` is the one step that counts: a run that stops earlier changes
-    nothing, and after it the next reader or writer completes the switch
-    (:func:`finish_publishing`).
-
-    With ``days``, folder names such as ``day=2025-01-31``, only these days are
-    replaced; those without rows are emptied and all others stay untouched.
-    Displaced versions are kept under ``_replaced`` for a rollback, until a
-    retention job of your own removes them.
+    With ``parts``, folder names such as ``day=2025-01-31``, only these parts of
+    partitioned tables are replaced; those without rows are emptied and all
+    others keep their files.  ``since`` and ``note`` are as in
+    :func:`gamepulse.sources.versions.switch_to`.
     """
     root = root.rstrip("/")
-    finish_publishing(spark, root)
-    run = uuid.uuid4().hex[:12] + ("-days" if days is not None else "")
-    for name, df in tables.items():
-        staging = f"{root}/_staging/{run}/{name.replace('/', '+')}"
-        write_table(df, staging, "overwrite", partition_by, fmt)
-        for day in days or []:
-            fs, folder = _fs(spark, f"{staging}/{day}")
-            fs.mkdirs(folder)
-    _move(spark, f"{root}/_staging/{run}", f"{root}/_ready/{run}")
-    finish_publishing(spark, root)
-    remove_own(spark, f"{root}/_ready/{run}")
+    if parts is not None:
+        since = since or current(spark, root)
+    versions = {n: write_version(spark, df, root, n, partition_by, fmt) for n, df in tables.items()}
+    if parts is not None:
+        versions = {n: with_parts(since.tables.get(n), v, parts) for n, v in versions.items()}
+    return switch_to(spark, root, versions, since, note)
+
+
+def with_parts(old: Version | None, new: Version, parts: list[str]) -> Version:
+    """``old`` with these of its parts replaced by those of ``new``."""
+    kept = [f for f in old.folders if f.rsplit("/", 1)[1] not in set(parts)] if old else []
+    return replace(new, folders=kept + new.folders)
 
 
 def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,

@@ -21,7 +21,7 @@ from gamepulse.operators.cleaning import merged_sessions
 from gamepulse.plans import loading, publish
 from gamepulse.sources.conform import conform
 from gamepulse.sources.schemas import GAME_EVENTS, PLAY_SESSIONS, PURCHASES
-from gamepulse.sources import tables
+from gamepulse.sources import tables, versions
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import jobs as streaming
 
@@ -52,7 +52,7 @@ def test_session_upsert_is_split_and_replay_invariant(spark, root):
     for batch in (parts[2], parts[0], parts[1], parts[0]):
         loading.upsert_sessions(spark, batch, target)
     once = merged_sessions(raw)
-    assert rows_of(spark.read.parquet(target)) == rows_of(once)
+    assert rows_of(tables.read_any(spark, target)) == rows_of(once)
 
 
 def test_purchase_append_quarantines_and_replays(spark):
@@ -63,7 +63,7 @@ def test_purchase_append_quarantines_and_replays(spark):
     loading.append_purchases(spark, raw.where("purchase_id % 2 = 0"), target, quarantine)
     loading.append_purchases(spark, raw.where("purchase_id % 2 = 1"), target, quarantine)
     out = loading.append_purchases(spark, raw, target, quarantine)
-    bad = spark.read.parquet(quarantine)
+    bad = tables.read_any(spark, quarantine)
     ids = out.select("purchase_id").distinct().count()
     assert ids == out.count()
     total = raw.where("purchase_id is not null").select("purchase_id").distinct().count()
@@ -142,10 +142,10 @@ def test_export_and_dashboard_rerun_identically(spark, root):
 def test_backfill_replaces_only_the_range(spark, root):
     out = fresh()
     publish.export_kpi_tables(spark, root, out)
-    before = {r.day: r.dau for r in spark.read.parquet(f"{out}/dau_daily").collect()}
+    before = {r.day: r.dau for r in tables.read_any(spark, f"{out}/dau_daily").collect()}
     rows = publish.backfill_kpi_days(spark, root, out, "2025-03-01", "2025-03-31").collect()
     assert {r.day for r in rows} <= {f"2025-03-{d:02d}" for d in range(1, 32)}
-    after = {r.day: r.dau for r in spark.read.parquet(f"{out}/dau_daily").collect()}
+    after = {r.day: r.dau for r in tables.read_any(spark, f"{out}/dau_daily").collect()}
     assert after == before
 
 
@@ -328,7 +328,7 @@ def test_streams_resume_from_checkpoint_when_new_files_arrive(spark, root):
 
 
 def test_failed_publish_leaves_the_earlier_table(spark, root):
-    from gamepulse.sources.tables import publish_atomically
+    publish_atomically = tables.publish_atomically
     out = fresh()
     good = spark.range(5).withColumnRenamed("id", "n")
     publish_atomically(spark, good, out, "numbers")
@@ -337,54 +337,93 @@ def test_failed_publish_leaves_the_earlier_table(spark, root):
         .alias("n"))
     with pytest.raises(Exception):
         publish_atomically(spark, failing, out, "numbers")
-    assert sorted(r.n for r in spark.read.parquet(f"{out}/numbers").collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.n for r in tables.read_any(spark, f"{out}/numbers").collect()) == [0, 1, 2, 3, 4]
     publish_atomically(spark, spark.range(2).withColumnRenamed("id", "n"), out, "numbers")
-    assert sorted(r.n for r in spark.read.parquet(f"{out}/numbers").collect()) == [0, 1]
+    assert sorted(r.n for r in tables.read_any(spark, f"{out}/numbers").collect()) == [0, 1]
 
 
-def stop_after(monkeypatch, moves: int) -> None:
-    """Let only so many renames of the publishing steps succeed, as if the run were killed."""
-    real, left = tables._move, [moves]
+def stop_after(monkeypatch, steps: int) -> None:
+    """Let only so many writes and switches of a publishing run succeed, as if it were killed then."""
+    left = [steps]
 
-    def move(*args):
-        if not left[0]:
-            raise KeyboardInterrupt("stopped")
-        left[0] -= 1
-        real(*args)
-    monkeypatch.setattr(tables, "_move", move)
+    def limited(real):
+        def step(*args, **named):
+            if not left[0]:
+                raise KeyboardInterrupt("stopped")
+            left[0] -= 1
+            return real(*args, **named)
+        return step
+    monkeypatch.setattr(tables, "write_table", limited(tables.write_table))
+    monkeypatch.setattr(versions, "_add", limited(versions._add))
 
 
-@pytest.mark.parametrize("moves", range(6))
-def test_stopped_publish_shows_all_old_or_all_new_tables(spark, monkeypatch, moves):
+def files_under(folder: str) -> dict[str, int]:
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{folder}/**", recursive=True, include_hidden=True)}
+
+
+@pytest.mark.parametrize("steps", range(4))
+def test_stopped_publish_shows_all_old_or_all_new_tables(spark, monkeypatch, steps):
     out = fresh()
     tables.publish_together(spark, {n: spark.range(3) for n in "ab"}, out)
     with monkeypatch.context() as m:
-        stop_after(m, moves)
+        stop_after(m, steps)
         with contextlib.suppress(KeyboardInterrupt):
             tables.publish_together(spark, {n: spark.range(7) for n in "ab"}, out)
-    assert [tables.read_any(spark, f"{out}/{n}").count() for n in "ab"] == [3 if moves == 0 else 7] * 2
+    before = files_under(out)
+    assert [tables.read_any(spark, f"{out}/{n}").count() for n in "ab"] == [3 if steps < 3 else 7] * 2
+    assert files_under(out) == before  # reading changes nothing
+
 
+def test_reader_keeps_its_version_while_tables_are_replaced(spark):
+    out = fresh()
+    tables.publish_atomically(spark, spark.range(3), out, "t")
+    reader = tables.read_any(spark, f"{out}/t")
+    for n in (5, 7):
+        tables.publish_atomically(spark, spark.range(n), out, "t")
+    assert (reader.count(), tables.read_any(spark, f"{out}/t").count()) == (3, 7)
+    versions.switch_to(spark, out, versions.switch_at(spark, out, 2).tables)
+    assert tables.read_any(spark, f"{out}/t").count() == 5
 
-@pytest.mark.parametrize("moves", range(5))
-def test_session_that_moves_to_another_day_is_kept_once_after_any_stop(spark, monkeypatch, moves):
-    # Made-up sessions: the closed row starts on the next day, and the old day empties.
-    cols = {f.name: F.lit(None).cast(f.dataType) for f in PLAY_SESSIONS.schema.fields}
 
-    def row(start, end):
-        return spark.range(1).select(*[
-            (F.lit(1).cast("long") if n in ("session_id", "player_id") else
-             F.lit(start).cast("timestamp_ntz") if n == "session_start_utc" else
-             F.lit(end).cast("timestamp_ntz") if n == "session_end_utc" else c).alias(n) for n, c in cols.items()])
-    first, second = row("2025-01-01 23:59:59", None), row("2025-01-02 00:00:01", "2025-01-02 01:00:00")
+def test_concurrent_writers_do_not_lose_each_others_tables(spark, monkeypatch):
+    out = fresh()
+    tables.publish_atomically(spark, spark.range(3), out, "t")
+    since = versions.current(spark, out)
+    tables.publish_atomically(spark, spark.range(4), out, "other")
+    tables.publish_together(spark, {"t": spark.range(5)}, out, since=since)
+    with pytest.raises(versions.PublishedMeanwhile):
+        tables.publish_together(spark, {"t": spark.range(6)}, out, since=since)
+    assert [tables.read_any(spark, f"{out}/{n}").count() for n in ("t", "other")] == [5, 4]
+    # Both saw the same last switch: the slower one takes the next number.
+    stale = [versions.Switch(0), versions.current(spark, out)]
+    monkeypatch.setattr(versions, "current", lambda *_: stale.pop(0))
+    assert versions.switch_to(spark, out, since.tables).number == 4
+
+
+def session_row(spark, session: int, start: str, end: str | None):
+    """A made-up session."""
+    given = {"session_id": F.lit(session).cast("long"), "player_id": F.lit(1).cast("long"),
+             "session_start_utc": F.lit(start).cast("timestamp_ntz"), "session_end_utc": F.lit(end).cast("timestamp_ntz")}
+    return spark.range(1).select(*[given.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in PLAY_SESSIONS.schema])
+
+
+@pytest.mark.parametrize("steps", range(5))
+def test_session_that_moves_to_another_day_is_kept_once_after_any_stop(spark, monkeypatch, steps):
+    # The closed row starts on the next day, and the old day empties.
+    first = session_row(spark, 1, "2025-01-01 23:59:59", None)
+    second = session_row(spark, 1, "2025-01-02 00:00:01", "2025-01-02 01:00:00")
     target = os.path.join(fresh(), "play_sessions")
     with monkeypatch.context() as m:
-        stop_after(m, moves)
+        stop_after(m, steps)
         for batch in (first, second):
             with contextlib.suppress(KeyboardInterrupt):
                 loading.upsert_sessions(spark, batch, target)
-    for batch in (first, second):
-        got = loading.upsert_sessions(spark, batch, target)
-    assert [str(r.session_day) for r in got.collect()] == ["2025-01-02"]
+    # The emptied day fills again; every later reader gets both sessions.
+    for batch in (first, second, session_row(spark, 2, "2025-01-01 12:00:00", None)):
+        loading.upsert_sessions(spark, batch, target)
+    for _ in range(2):
+        got = tables.read_any(spark, target).orderBy("session_id").collect()
+        assert [str(r.session_day) for r in got] == ["2025-01-02", "2025-01-01"]
 
 
 def test_purchases_without_a_time_stay_quarantined_over_batches(spark, root):
@@ -394,11 +433,11 @@ def test_purchases_without_a_time_stay_quarantined_over_batches(spark, root):
     ids = sorted({r.purchase_id for r in raw.collect()})[:3]
     target, quarantine = f"{base}/purchases", f"{base}/_quarantine/purchases"
     loading.append_purchases(spark, raw.where(~F.col("purchase_id").isin(ids)), target, quarantine)
-    before = {f for f in glob.glob(f"{target}/*/*.parquet")}
+    before = tables.published(spark, target)[2].folders
     for i in ids:
         loading.append_purchases(spark, timeless.where(F.col("purchase_id") == i), target, quarantine)
-    assert spark.read.parquet(quarantine).where("reason = 'missing purchase_time_utc'").count() == 3
-    assert before == set(glob.glob(f"{target}/*/*.parquet"))  # other days keep their files
+    assert tables.read_any(spark, quarantine).where("reason = 'missing purchase_time_utc'").count() == 3
+    assert before == tables.published(spark, target)[2].folders  # other days keep their files
 
 
 def test_assignments_over_batches_and_without_variant(spark):
