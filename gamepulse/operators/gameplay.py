@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions import day_text, epoch_micros, utc_date
+from gamepulse.functions import day_text, epoch_micros, month_text, utc_date
 from gamepulse.operators.cleaning import (events_once, merged_players, merged_sessions,
                                           purchases_once)
+from gamepulse.operators.joins import lookup_join
 from gamepulse.session import checkpoint_root
 from gamepulse.sources.tables import GameData
 
@@ -325,6 +326,60 @@ def running_levels(events: DataFrame) -> DataFrame:
                          (F.col("flags_before") + 1).cast("long").alias("level"))
 
 
+FUNNEL_STEPS = ("account", "session", "match", "purchase")
+
+
+def new_player_steps(players: DataFrame, sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How many players of each channel and campaign get from account to session, match and purchase.
+
+    A step is reached at its first occurrence at or after the step before.  Each
+    fact table is reduced to one time per player before the next one is read.
+    """
+    people = merged_players(players).select(
+        "player_id", "acquisition_channel", "acquisition_campaign", F.col("created_at_utc").alias("account"))
+    facts = (
+        merged_sessions(sessions, ["player_id"]).select("player_id", F.col("session_start_utc").alias("at")),
+        events_once(events, ["player_id", "event_type", "event_time_utc"]).where("event_type = 'match_end'")
+        .select("player_id", F.col("event_time_utc").alias("at")),
+        purchases_once(purchases, []).select("player_id", F.col("purchase_time_utc").alias("at")))
+    checkpoint_root(players.sparkSession)
+    reached = people.select("player_id", F.col("account").alias("since"))
+    for name, fact in zip(FUNNEL_STEPS[1:], facts):
+        # The join reads its rows several times; two columns are cheap to keep.
+        reached = (lookup_join(fact.checkpoint(), reached, "player_id").where(F.col("at") >= F.col("since"))
+                   .groupBy("player_id").agg(F.min("at").alias("since")))
+        people = people.join(reached.withColumnRenamed("since", name), "player_id", "left")
+    group = ["acquisition_channel", "acquisition_campaign"]
+    counts = people.groupBy(*group).agg(F.count(F.lit(1)).alias("all"), F.array(
+        F.count(F.lit(1)), *[F.count(name) for name in FUNNEL_STEPS[1:]]).alias("reached"))
+    return (counts.select(*group, "all", F.posexplode("reached").alias("at", "players"))
+            .select(*group, (F.col("at") + 1).cast("long").alias("step_no"),
+                    F.get(F.array(*map(F.lit, FUNNEL_STEPS)), F.col("at")).alias("step"), "players",
+                    (F.col("players") / F.col("all")).alias("share"))
+            .orderBy(*group, "step_no"))
+
+
+def currency_flows(events: DataFrame) -> DataFrame:
+    """Virtual currency that enters and leaves the game per month, event type and spending sink.
+
+    ``sink`` is a field of the event's metadata; text that is not valid JSON from
+    beginning to end has none.
+    """
+    sink = F.when(F.try_parse_json("metadata_json").isNotNull(), F.get_json_object("metadata_json", "$.sink"))
+    # Only the sink travels on, not the metadata, which can be kilobytes.
+    once = events_once(events.withColumn("metadata_json", sink), [
+        "player_id", "event_type", "event_time_utc", "metadata_json", "soft_delta", "soft_currency_purchased", "hard_delta"])
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+    soft = F.col("soft_delta")
+    return once.groupBy(month_text("event_day").alias("month"), "event_type", F.col("metadata_json").alias("sink")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("player_id").alias("players"),
+        (total(F.when(soft > 0, soft)) + total(F.col("soft_currency_purchased"))).alias("soft_in"),
+        total(F.when(soft < 0, -soft)).alias("soft_out"), total(F.col("hard_delta")).alias("hard_net")
+    ).orderBy("month", "event_type", "sink")
+
+
 # Jobs over a stored data set -------------------------------------------------
 
 def session_length_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -398,6 +453,17 @@ def running_player_level(spark: SparkSession, root: str) -> DataFrame:
     return running_levels(GameData(spark, root).game_events)
 
 
+def new_player_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Where new players drop out between account and first purchase, per channel and campaign."""
+    d = GameData(spark, root)
+    return new_player_steps(d.players, d.play_sessions, d.game_events, d.purchases)
+
+
+def currency_flows_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly currency in- and outflows by event type and sink."""
+    return currency_flows(GameData(spark, root).game_events)
+
+
 _EVENTS = """(SELECT * EXCLUDE (event_type, rn), lower(trim(event_type)) AS event_type,
   CAST(event_time_utc AS DATE) AS event_day FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at_utc,
@@ -455,6 +521,32 @@ _ONCE = """(SELECT * FROM (
       ORDER BY purchase_time_utc, price_eur NULLS LAST, player_id, session_id, product_id) AS rn
   FROM purchases WHERE purchase_id IS NOT NULL AND purchase_time_utc IS NOT NULL) WHERE rn = 1)"""
 
+CURRENCY_FLOWS_BY_MONTH_SQL = f"""
+SELECT strftime(event_day, '%Y-%m') AS month, event_type,
+       CASE WHEN json_valid(metadata_json) THEN json_extract_string(metadata_json, '$.sink') END AS sink,
+       COUNT(*) AS events, COUNT(DISTINCT player_id) AS players,
+       COALESCE(SUM(soft_delta) FILTER (WHERE soft_delta > 0), 0) + COALESCE(SUM(soft_currency_purchased), 0) AS soft_in,
+       COALESCE(-SUM(soft_delta) FILTER (WHERE soft_delta < 0), 0) AS soft_out, COALESCE(SUM(hard_delta), 0) AS hard_net
+FROM {_EVENTS} GROUP BY ALL
+"""
+
+NEW_PLAYER_FUNNEL_SQL = f"""
+WITH p AS (SELECT player_id, acquisition_channel AS c, acquisition_campaign AS g, created_at_utc AS t1 FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY player_id ORDER BY created_at_utc, country_code DESC NULLS LAST,
+               platform DESC NULLS LAST, device_model DESC NULLS LAST, os_version DESC NULLS LAST,
+               acquisition_channel DESC NULLS LAST, acquisition_campaign DESC NULLS LAST) AS rn
+             FROM players WHERE player_id IS NOT NULL) WHERE rn = 1),
+s AS (SELECT player_id, MIN(session_start_utc) AS t2 FROM p JOIN {_SESSIONS} USING (player_id) WHERE session_start_utc >= t1 GROUP BY 1),
+m AS (SELECT player_id, MIN(event_time_utc) AS t3 FROM s JOIN {_EVENTS} USING (player_id)
+      WHERE event_type = 'match_end' AND event_time_utc >= t2 GROUP BY 1),
+b AS (SELECT player_id, MIN(purchase_time_utc) AS t4 FROM m JOIN {_ONCE} USING (player_id) WHERE purchase_time_utc >= t3 GROUP BY 1),
+n AS (SELECT c, g, COUNT(*) AS n1, COUNT(t2) AS n2, COUNT(t3) AS n3, COUNT(t4) AS n4
+      FROM p LEFT JOIN s USING (player_id) LEFT JOIN m USING (player_id) LEFT JOIN b USING (player_id) GROUP BY 1, 2)
+SELECT c AS acquisition_channel, g AS acquisition_campaign, step_no, step, players, players / n1 AS share FROM (
+  SELECT *, unnest([1, 2, 3, 4]) AS step_no, unnest(['account', 'session', 'match', 'purchase']) AS step,
+         unnest([n1, n2, n3, n4]) AS players FROM n)
+"""
+
 CURRENCY_GRANT_RECONCILIATION_SQL = f"""
 WITH x AS (SELECT player_id, SUM(grants_soft_amount * COALESCE(quantity, 1)) AS es,
                   SUM(grants_hard_amount * COALESCE(quantity, 1)) AS eh

@@ -4,8 +4,9 @@ A fact table joined to a dimension (one row per key) on a sort-merge plan
 sends every row of a key to one task.  ``lookup_join`` first counts rows per
 key (a partial aggregate), takes the keys holding more than ``hot_share`` of
 all rows -- at most ``1 / hot_share`` of them, a proven bound -- and joins
-those rows to their few dimension rows by broadcast, without a shuffle.  All
-other rows take the ordinary shuffle join.
+those rows to their few dimension rows by broadcast, without a shuffle.  Rows
+without a key go with them, as they match nothing.  All other rows take the
+ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def lookup_join(facts: DataFrame, dims: DataFrame, key: str,
     checkpoint_root(facts.sparkSession)
     hot = hot_keys(facts, key, hot_share).checkpoint()
     hot_dims = dims.join(F.broadcast(hot), key, "left_semi")
-    hot_rows = facts.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_dims), key, "left")
-    other_rows = facts.join(F.broadcast(hot), key, "left_anti").join(dims, key, "left")
+    hot_rows = (facts.join(F.broadcast(hot), key, "left_semi").unionByName(facts.where(F.col(key).isNull()))
+                .join(F.broadcast(hot_dims), key, "left"))
+    other_rows = facts.where(F.col(key).isNotNull()).join(F.broadcast(hot), key, "left_anti").join(dims, key, "left")
     return hot_rows.unionByName(other_rows)

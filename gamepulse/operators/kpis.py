@@ -10,7 +10,7 @@ per session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import day_text, month_text, utc_date, week_text
@@ -42,6 +42,34 @@ def mau(sessions: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+def monthly_flows(sessions: DataFrame) -> DataFrame:
+    """How monthly active users change: ``month, active, new_players, retained, returned, lost``.
+
+    A player active in a month is new if it is their first one, retained if they
+    were active in the month before too, and otherwise returned.  ``lost`` counts
+    those active in the month before but not in this one.  Every month from the
+    first to the last active one has a row.
+    """
+    valid = sessions.where(F.col("player_id").isNotNull() & F.col("session_start_utc").isNotNull())
+    month = F.trunc(utc_date("session_start_utc"), "month")
+    active = valid.select("player_id", month.alias("month")).distinct()
+    # A player has at most one row per month here, however many sessions they had.
+    before = F.lag("month").over(Window.partitionBy("player_id").orderBy("month"))
+    kind = (F.when(before.isNull(), "new_players").when(before == F.add_months("month", -1), "retained")
+            .otherwise("returned"))
+    counts = active.withColumn("kind", kind).groupBy("month").agg(
+        F.count(F.lit(1)).alias("active"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("new_players", "retained", "returned")])
+    every = (counts.agg(F.min("month").alias("a"), F.max("month").alias("b")).where(F.col("a").isNotNull())
+             .select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month")))
+    # From here on there is one row per calendar month.
+    filled = every.join(counts, "month", "left").na.fill(0)
+    last = F.lag("active", 1, 0).over(Window.orderBy("month"))
+    return (filled.withColumn("lost", last - F.col("retained"))
+            .select(month_text("month").alias("month"), "active", "new_players", "retained", "returned", "lost")
+            .orderBy("month"))
+
+
 def daily_revenue_of(purchases: DataFrame) -> DataFrame:
     """``day, revenue_eur``: euro cents summed per UTC purchase day, divided by 100.
 
@@ -127,6 +155,24 @@ def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     return approx_mau_from_sketches(daily_player_sketches(read_table(spark, root, "play_sessions")))
 
 
+def active_player_flows_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Players who are new, stayed, came back or left, per month."""
+    return monthly_flows(read_table(spark, root, "play_sessions"))
+
+
+ACTIVE_PLAYER_FLOWS_BY_MONTH_SQL = """
+WITH a AS (SELECT DISTINCT player_id, CAST(date_trunc('month', session_start_utc) AS DATE) AS m FROM play_sessions
+           WHERE player_id IS NOT NULL AND session_start_utc IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series((SELECT MIN(m) FROM a), (SELECT MAX(m) FROM a), INTERVAL 1 MONTH)) AS DATE) AS m),
+seen AS (SELECT months.m, p.player_id,
+                bool_or(a.m = months.m) AS now, bool_or(a.m = months.m - INTERVAL 1 MONTH) AS last, bool_or(a.m < months.m) AS ever
+         FROM months CROSS JOIN (SELECT DISTINCT player_id FROM a) p JOIN a ON a.player_id = p.player_id GROUP BY 1, 2)
+SELECT strftime(m, '%Y-%m') AS month, COUNT(*) FILTER (WHERE now) AS active, COUNT(*) FILTER (WHERE now AND NOT ever) AS new_players,
+       COUNT(*) FILTER (WHERE now AND last) AS retained, COUNT(*) FILTER (WHERE now AND ever AND NOT last) AS returned,
+       COUNT(*) FILTER (WHERE last AND NOT now) AS lost
+FROM seen GROUP BY 1
+"""
+
 DAILY_ACTIVE_USERS_SQL = """
 SELECT strftime(CAST(session_start_utc AS DATE), '%Y-%m-%d') AS day,
        COUNT(DISTINCT player_id) AS dau

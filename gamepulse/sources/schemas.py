@@ -201,7 +201,14 @@ DASHBOARD_CHART_SERIES = _spec(
     key=["chart", "position"], required=["chart", "position"])
 DASHBOARD_TABLES: tuple[TableSpec, ...] = (MAU_WITH_MONTH_NAME, VARIANT_D1_SUMMARY,
                                            DASHBOARD_CHART_SERIES)
-RESULT_SPECS: dict[str, TableSpec] = {s.name: s for s in KPI_TABLES + DASHBOARD_TABLES}
+# Every published version of the KPI tables and where its rows lie.
+KPI_PUBLISH_HISTORY = _spec(
+    "kpi_publish_history",
+    [("table_name", STRING), ("version", LONG), ("run_time_utc", TS), ("row_count", LONG),
+     ("changed_rows", LONG), ("is_current", BOOL), ("folder", STRING)],
+    key=["table_name", "version"], required=["table_name", "version", "run_time_utc"])
+RESULT_SPECS: dict[str, TableSpec] = {
+    s.name: s for s in (*KPI_TABLES, *DASHBOARD_TABLES, KPI_PUBLISH_HISTORY)}
 
 
 def spec_of(name: str) -> TableSpec:

@@ -152,13 +152,13 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None,
-                  fmt: str = "parquet", sort_by: tuple[str, ...] = ()) -> Version:
+                  fmt: str = "parquet", sort_by: tuple[str, ...] = (), layout: dict | None = None) -> Version:
     """Write ``df`` as a new version of table ``name``, which no reader gets before a switch to it."""
-    folder = f"_tables/{name}/version={uuid.uuid4().hex[:12]}x"
+    folder = f"_tables/{name}/_version={uuid.uuid4().hex[:12]}x"
     write_table(df, f"{root}/{folder}", "overwrite", partition_by, fmt, sort_by)
     folders = [folder] if partition_by is None else [
         f"{folder}/{part}" for part in entries(spark, f"{root}/{folder}") if "=" in part]
-    return Version(df.schema.json(), fmt, folders)
+    return Version(df.schema.json(), fmt, folders, layout or {})
 
 
 def publish_together(spark: SparkSession, tables: dict[str, DataFrame], root: str,
