@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import read_corpus
+from gamepulse.llm.corpus import read_corpus, with_fields
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: Bytes examined at once, which bounds the memory for a long text.
@@ -107,17 +107,15 @@ def fill_in_middle(docs: DataFrame, key: str = "doc_id", text: str = "text", see
     lengths are NULL for the plain form.  A NULL text becomes an empty one.  Rows with equal keys are cut
     alike.  Columns of ``docs`` with the names of the new ones are replaced.
     """
-    @F.pandas_udf("text string, n long, form string, prefix_chars long, middle_chars long")
+    names = [text, "n", "form", "prefix_chars", "middle_chars"]
+
+    @F.pandas_udf(f"`{text}` string, n long, form string, prefix_chars long, middle_chars long")
     def apply(texts: pd.Series, *draws: pd.Series) -> pd.DataFrame:
         rows = [rearrange(t or "", d, share, suffix_first) for t, *d in zip(texts, *draws)]
-        found = pd.DataFrame(rows, columns=["text", "n", "form", "prefix_chars", "middle_chars"])
+        found = pd.DataFrame(rows, columns=names)
         return found.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
 
-    made = docs.select(F.struct("*").alias("row"), apply(F.col(text), *draws_of(key, seed)).alias("made"))
-    row = F.col("row").withField(text, F.col("made.text"))
-    for name in ("n", "form", "prefix_chars", "middle_chars"):
-        row = row.withField(name, F.col("made")[name])
-    return made.select(row.alias("row")).select("row.*")
+    return with_fields(docs, apply(F.col(text), *draws_of(key, seed)), names)
 
 
 def restore(text: Column, form: Column) -> Column:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import in_held_out_fold, read_corpus, sample_per_class
+from gamepulse.llm.corpus import in_held_out_fold, read_corpus, sample_per_class, with_fields
 
 WINDOW, HIDDEN = 64, 6
 #: Windows that the network reads at once.
@@ -112,7 +112,7 @@ class LanguageNetwork:
         mean, square = ([np.zeros_like(w) for w in weights] for _ in range(2))
         by_language = [np.nonzero(wanted == k)[0] for k in range(len(self.languages))]
         for turn in range(1, rounds + 1):
-            chosen = np.array([rng.choice(by_language[i % len(by_language)]) for i in range(size)])
+            chosen = np.array([rng.choice(by_language[i % len(by_language)]) for i in range(turn * size, (turn + 1) * size)])
             for w, g, m, v in zip(weights, self.gradients(windows[chosen].T, wanted[chosen]), mean, square):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g ** 2 - v)
@@ -139,12 +139,12 @@ def as_windows(texts: list[str]) -> np.ndarray:
 
 
 def learn_languages(docs: DataFrame, per_language: int = 400, windows: int = 8,
-                    max_languages: int = 64) -> LanguageNetwork | None:
+                    max_languages: int = 500) -> LanguageNetwork | None:
     """Train on ``windows`` passages from about ``per_language`` documents of each language.
 
-    The passages lie evenly over the whole texts.  Only the ``max_languages``
-    most frequent languages are learned, never from the held-out fold.  Returns
-    None if there is nothing to learn from.
+    The passages lie evenly over the whole texts and never come from the held-out
+    fold.  Every language is learned; more than ``max_languages`` are an error, as
+    the sample is held in memory.  Returns None if there is nothing to learn from.
     """
     known = docs.where(~in_held_out_fold("doc_id") & (F.length("text") > 0)).select("doc_id", "lang", "text")
     chosen = sample_per_class(known, "lang", "doc_id", per_language, max_languages)
@@ -155,14 +155,16 @@ def learn_languages(docs: DataFrame, per_language: int = 400, windows: int = 8,
         return None
     network = LanguageNetwork(sorted({r["lang"] for r in rows}))
     number = {lang: i for i, lang in enumerate(network.languages)}
-    network.train(as_windows([r["passage"] for r in rows]), np.array([number[r["lang"]] for r in rows]))
+    network.train(as_windows([r["passage"] for r in rows]), np.array([number[r["lang"]] for r in rows]),
+                  rounds=max(250, 15 * len(number)))
     return network
 
 
 def identify_languages(docs: DataFrame, network: LanguageNetwork | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score``, the pooled chance.
 
-    A NULL text or one without a letter is ``und`` with score 0.
+    A NULL text or one without a letter is ``und`` with score 0.  Columns of
+    ``docs`` with these names are replaced.
     """
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
@@ -173,7 +175,7 @@ def identify_languages(docs: DataFrame, network: LanguageNetwork | None, text: s
             found.loc[lettered.index, "lang_pred"] = [network.languages[k] for k in chances.argmax(axis=1)]
             found.loc[lettered.index, "score"] = chances.max(axis=1)
         return found
-    return docs.withColumn("_found", identify(F.col(text))).select(*docs.columns, "_found.*")
+    return with_fields(docs, identify(F.col(text)), ["lang_pred", "score"])
 
 
 def languages_of_documents(spark: SparkSession, root: str) -> DataFrame:

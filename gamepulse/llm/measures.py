@@ -76,8 +76,10 @@ def labelled_rates(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[
                               "quality", "doc_id", per_label, max_classes=2)
     schema = ", ".join(f"{c} long" for c in COUNTS)
     measured = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .select("quality", F.pandas_udf(measure_all, schema)("text").alias("m"))
-                .select("quality", "m.*").toPandas())
+                .select("doc_id", "quality", F.pandas_udf(measure_all, schema)("text").alias("m"))
+                .select("doc_id", "quality", "m.*").toPandas())
+    # What is learned must not depend on how the rows were spread.
+    measured = measured.sort_values(["doc_id", "quality", *COUNTS])
     return rates(measured), measured["quality"].to_numpy(dtype=float)
 
 

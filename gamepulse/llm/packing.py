@@ -8,7 +8,6 @@ sequences with room left, always towards fuller ones, until sequences empty.
 
 from __future__ import annotations
 
-import os
 import zlib
 
 import numpy as np
@@ -16,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import read_corpus
+from gamepulse.llm.corpus import default_tokenizer, read_corpus
 from gamepulse.llm.tokens import pack_ids, word_tokenizer
 from gamepulse.session import checkpoint_root
 
@@ -33,7 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", seque
     ``length`` its own.  ``ids`` holds little-endian unsigned 32-bit token ids
     and ``ids_crc32`` their checksum; without ``keep_ids``, ``ids`` is NULL and
     Python passes on next to nothing.  Each document ends with ``end_id``, so an
-    empty or NULL text is one piece of one token.
+    empty or NULL text is one piece of one token.  Columns of ``docs`` with the
+    names of the new ones are replaced.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", seque
         encode = word_tokenizer(definition.value).encode
         return pd.Series([pieces(encode(t or "") + end) for t in texts], index=texts.index, dtype=object)
 
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids_crc32", "ids")]
     return (docs.select(*kept, cut(F.col(text)).alias("_pieces"))
             .select(*kept, F.posexplode("_pieces").alias("piece", "_piece"))
             .select(*kept, "piece", (F.col("piece").cast("long") * sequence_tokens).alias("start"), "_piece.*"))
@@ -101,6 +101,7 @@ class Bins:
         if not len(others):
             return False
         rooms, fill = self.free[self.place[others]], self.capacity - self.free[source]
+        shortest, pairs = int(self.lengths[others].min()), None
         for x in own[np.argsort(-self.lengths[own])].tolist():
             size = int(self.lengths[x])
             # Move: the other bin ends up fuller than this one was.
@@ -118,8 +119,10 @@ class Bins:
                 self._put([x], there)
                 return True
             # Two for one: x replaces two neighbours by length in one bin.
-            order = np.lexsort((self.lengths[others], self.place[others]))
-            pairs = others[order]
+            if size <= 2 * shortest:
+                continue
+            if pairs is None:
+                pairs = others[np.lexsort((self.lengths[others], self.place[others]))]
             first, second = pairs[:-1], pairs[1:]
             gain = size - self.lengths[first] - self.lengths[second]
             room = self.free[self.place[first]]
@@ -133,27 +136,26 @@ class Bins:
                 return True
         return False
 
-    def local_search(self, max_steps: int = 1000) -> None:
+    def local_search(self) -> None:
         """Improve from the emptiest bin on until no fewer bins are possible or nothing helps.
 
-        Stops after ``max_steps`` tries, with every piece in a bin at any time.
+        A bin for which nothing helps is left until all others were tried; it gets
+        another chance if anything changed since.  Every step raises the sum of
+        squared fills, so the search ends.
         """
         fewest = -(-int(self.lengths.sum()) // self.capacity)
-        used = int((self.free < self.capacity).sum())
-        stuck: set[int] = set()
-        for _ in range(max_steps):
-            if used <= fewest:
-                return
-            open_bins = np.nonzero((self.free > 0) & (self.free < self.capacity))[0]
-            source = next((b for b in open_bins[np.argsort(-self.free[open_bins])].tolist()
-                           if b not in stuck), None)
-            if source is None:
-                return
-            open_pieces = np.nonzero(self.free[self.place] > 0)[0]
-            if self._improve(source, open_pieces):
-                used = int((self.free < self.capacity).sum())
+        stuck, changed = np.zeros(len(self.free), dtype=bool), False
+        while (self.free < self.capacity).sum() > fewest:
+            rooms = np.where(stuck | (self.free == self.capacity), 0, self.free)
+            source = int(rooms.argmax())
+            if not rooms[source]:
+                if not changed:
+                    return
+                stuck[:], changed = False, False
+            elif self._improve(source, np.nonzero(self.free[self.place] > 0)[0]):
+                changed = True
             else:
-                stuck.add(source)
+                stuck[source] = True
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,11 +198,6 @@ def pack_corpus(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 204
     return pack(pieces.drop("ids"), sequence_tokens)
 
 
-def default_tokenizer() -> str:
-    """The word vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return pack_corpus(read_corpus(spark, root), default_tokenizer())

@@ -26,8 +26,10 @@ ROUNDS = 6
 #: For trials only: pseudonyms are traceable for anyone who knows the key.
 DEFAULT_KEY = "corpus-pseudonyms"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: Candidates by kind, as they look from their first character on.
-EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+#: Candidates by kind, as they look from their first character on.  The parts of a
+#: domain are as long and as many as the domain name system allows, and an address
+#: starts where no character of one precedes it, so that any text is read in one go.
+EMAIL = r"(?<![._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,63}"
 IP = rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 YEAR, MONTH, DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
 #: The year comes first or last, with the same separator twice.

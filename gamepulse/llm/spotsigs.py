@@ -34,8 +34,8 @@ ANCHORS = """the a an and of to in is are was for it that on by be as at or with
 le la les un une des du et est en que pour dans au
 der die das den dem ein eine und ist zu von mit für auf
 el los las una y es de con por para se lo no""".split()
-#: A word that makes up this share of all words in a corpus is common there.
-COMMON_SHARE, MOST_COMMON = 0.002, 100
+#: A word that makes up this share of all words in a corpus is common there, so at most 500 are.
+COMMON_SHARE = 0.002
 #: A text with fewer signatures than one in so many words has hardly any common words.
 SPARSE = 25
 
@@ -50,7 +50,7 @@ def common_words(docs: DataFrame, text: str = "text") -> list[str]:
     counts = small_table(docs.select(F.explode(words_of(F.col(text))).alias("w")).groupBy("w").count(), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
     found = (counts.where((F.col("count") >= COMMON_SHARE * total) & F.col("w").rlike(r"^\p{L}+$"))
-             .orderBy(F.desc("count"), "w").limit(MOST_COMMON).collect())
+             .collect())
     return sorted({*ANCHORS, *(r["w"] for r in found)})
 
 

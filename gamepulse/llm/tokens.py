@@ -8,7 +8,7 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
-#: Words whose ids are remembered; the memory starts anew when it is full.
+#: Words whose ids are remembered.  When half as many are new, those not met since then are forgotten.
 REMEMBERED_WORDS = 800_000
 #: Likewise, runs of punctuation after a word; further ones are encoded each time.
 REMEMBERED_ENDS = 10_000
@@ -32,6 +32,7 @@ class WordTokenizer(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.byte_characters = _byte_characters()
@@ -44,25 +45,30 @@ class WordTokenizer(dict):
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8")
-        stem = text.rstrip(punctuation)
-        if stem.isalpha() and max(stem) <= "\xff":
-            written = stem.lower().encode("utf-8").decode("latin-1").translate(self.byte_characters)
-            end = text[len(stem):]
-            if end not in self.ends and len(self.ends) < REMEMBERED_ENDS:
-                self.ends[end] = self._ids(end)
-            ids = (pack_ids([t.id for t in self.model.tokenize(written)])
-                   + (self.ends[end] if end in self.ends else self._ids(end)))
-        else:
-            ids = self._ids(text)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._word(word.decode("utf-8"))
         self[word] = ids
         return ids
 
+    def _word(self, text: str) -> bytes:
+        """The ids of a word whose A-Z are in lower case."""
+        stem = text.rstrip(punctuation)
+        if not stem.isalpha() or not (stem.isascii() or max(stem) <= "\xff"):
+            return self._ids(text)
+        written = stem if stem.isascii() else stem.lower().encode("utf-8").decode("latin-1").translate(self.byte_characters)
+        ids = pack_ids([t.id for t in self.model.tokenize(written)])
+        end = text[len(stem):]
+        if end not in self.ends and len(self.ends) < REMEMBERED_ENDS:
+            self.ends[end] = self._ids(end)
+        return ids + (self.ends[end] if end in self.ends else self._ids(end))
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         if "<|" in text:  # marks in a text can be special tokens, which depend on their case
             return self._ids(text)
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode("utf-8").lower().split()))
 
