@@ -9,7 +9,7 @@ from string import punctuation
 from tokenizers import Tokenizer
 
 #: Words whose ids are remembered.  When half as many are new, those not met since then are forgotten.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_300_000
 #: Likewise, runs of punctuation after a word; further ones are encoded each time.
 REMEMBERED_ENDS = 10_000
 
