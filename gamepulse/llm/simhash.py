@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm.components import connected_components
 from gamepulse.llm.corpus import read_corpus
+from gamepulse.operators.joins import lookup_join
 from gamepulse.session import checkpoint_root
 
 BYTES = 8
@@ -141,7 +142,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     relabelled = linked.join(joint, "component").select("simhash", "joint")
     least = (groups.join(relabelled, "simhash", "left")
              .select("simhash", F.coalesce("joint", "least").alias("component_id")))
-    return prints.join(least, "simhash").select(F.col("_key").alias(key), "simhash", "component_id")
+    # Thousands of exact copies share a fingerprint; they must not meet in one task.
+    return lookup_join(prints, least, "simhash").select(F.col("_key").alias(key), "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
