@@ -321,7 +321,7 @@ def running_levels(events: DataFrame) -> DataFrame:
         F.max((F.col("_t") == "level_up").cast("int")).alias("_up"))
         .where(F.col("s").isNotNull())
         .select("match_id", "s.player_id", F.col("s.event_time_utc").alias("t"), "_up"))
-    ranked = chunked_running(matches, ["player_id"], ["t", "match_id"], F.to_date("t"), "_up")
+    ranked = chunked_running(matches, ["player_id"], ["t", "match_id"], F.date_trunc("hour", "t"), "_up")
     return ranked.select("player_id", "match_id", F.col("seq").alias("match_no"),
                          (F.col("flags_before") + 1).cast("long").alias("level"))
 

@@ -210,7 +210,7 @@ def session_sequence(sessions: DataFrame) -> DataFrame:
     valid = sessions.where(F.col("session_id").isNotNull() & F.col("player_id").isNotNull()
                            & F.col("session_start_utc").isNotNull())
     starts = valid.groupBy("session_id").agg(F.min("session_start_utc").alias("start"))
-    ranked = global_rank(starts, ["start", "session_id"], F.date_trunc("hour", "start"))
+    ranked = global_rank(starts, ["start", "session_id"], F.date_trunc("minute", "start"))
     return ranked.select("session_id", "seq")
 
 
