@@ -11,6 +11,8 @@ one player's raw rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -308,22 +310,44 @@ def chunked_running(rows: DataFrame, part: list[str], order: list[str], chunk: C
     return out.drop("_chunk", "_local", "_nb", "_fb", "_fbc")
 
 
-def running_levels(events: DataFrame) -> DataFrame:
-    """Each player's level at every match: 1 plus level-ups in their earlier matches.
+def match_levels(events: DataFrame) -> DataFrame:
+    """Every match with its player, start ``t``, number ``seq``, ``level`` and whether it levelled ``up``.
 
-    Matches come from one aggregation over the events: the earliest start
-    row gives player and time, and any level-up row flags the match.
+    A player's level is 1 plus the level-ups in their earlier matches.  Matches
+    come from one aggregation over the events: the earliest start row gives
+    player and time, and any level-up row flags the match.
     """
     typed = events.where(F.col("match_id").isNotNull()).withColumn("_t", _norm("event_type"))
     is_start = F.col("_t") == "match_start"
     matches = (typed.where(is_start | (F.col("_t") == "level_up")).groupBy("match_id").agg(
         F.min(F.when(is_start, F.struct("event_time_utc", "event_id", "player_id"))).alias("s"),
-        F.max((F.col("_t") == "level_up").cast("int")).alias("_up"))
+        F.max((F.col("_t") == "level_up").cast("int")).alias("up"))
         .where(F.col("s").isNotNull())
-        .select("match_id", "s.player_id", F.col("s.event_time_utc").alias("t"), "_up"))
-    ranked = chunked_running(matches, ["player_id"], ["t", "match_id"], F.date_trunc("hour", "t"), "_up")
-    return ranked.select("player_id", "match_id", F.col("seq").alias("match_no"),
-                         (F.col("flags_before") + 1).cast("long").alias("level"))
+        .select("match_id", "s.player_id", F.col("s.event_time_utc").alias("t"), "up"))
+    ranked = chunked_running(matches, ["player_id"], ["t", "match_id"], F.date_trunc("hour", "t"), "up")
+    return ranked.withColumn("level", (F.col("flags_before") + 1).cast("long")).drop("flags_before")
+
+
+def running_levels(events: DataFrame) -> DataFrame:
+    """``player_id, match_id, match_no, level``: each player's level at every match."""
+    return match_levels(events).select("player_id", "match_id", F.col("seq").alias("match_no"), "level")
+
+
+def level_difficulty(events: DataFrame, quit_before: datetime) -> DataFrame:
+    """Per level: players, those who advanced or quit, and the median number of matches to advance.
+
+    A player who did not advance has quit if their last match began before
+    ``quit_before``; otherwise they are still on the level.
+    """
+    reached = match_levels(events).groupBy("level", "player_id").agg(
+        F.max("up").alias("up"), F.count(F.lit(1)).alias("matches"), F.max("t").alias("last"))
+    advanced = F.col("up") == 1
+    return (reached.groupBy("level").agg(
+        F.count(F.lit(1)).alias("players"), F.count_if(advanced).alias("advanced"),
+        F.count_if(~advanced & (F.col("last") < F.lit(quit_before).cast("timestamp_ntz"))).alias("quit"),
+        F.median(F.when(advanced, F.col("matches"))).alias("median_matches"))
+        .select("level", "players", "advanced", "quit", (F.col("quit") / F.col("players")).alias("quit_rate"), "median_matches")
+        .orderBy("level"))
 
 
 FUNNEL_STEPS = ("account", "session", "match", "purchase")
@@ -448,6 +472,11 @@ def approx_top_event_players(spark: SparkSession, root: str) -> DataFrame:
     return heavy_event_players(GameData(spark, root).game_events, 20)
 
 
+def level_progression(spark: SparkSession, root: str, quit_before: datetime = datetime(2025, 5, 31)) -> DataFrame:
+    """Where players get stuck and quit, and how many matches each level takes."""
+    return level_difficulty(GameData(spark, root).game_events, quit_before)
+
+
 def running_player_level(spark: SparkSession, root: str) -> DataFrame:
     """Level of every player at every match."""
     return running_levels(GameData(spark, root).game_events)
@@ -644,3 +673,16 @@ SELECT player_id, match_id,
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS level
 FROM m
 """
+
+LEVEL_PROGRESSION_SQL = f"""
+WITH l AS ({RUNNING_PLAYER_LEVEL_SQL}),
+t AS (SELECT match_id, MIN(event_time_utc) FILTER (WHERE lower(trim(event_type)) = 'match_start') AS t,
+             MAX(CASE WHEN lower(trim(event_type)) = 'level_up' THEN 1 ELSE 0 END) AS up
+      FROM game_events WHERE match_id IS NOT NULL GROUP BY 1),
+p AS (SELECT level, player_id, MAX(up) AS up, COUNT(*) AS n, MAX(t) AS last FROM l JOIN t USING (match_id) GROUP BY 1, 2)
+SELECT level, COUNT(*) AS players, COUNT(*) FILTER (WHERE up = 1) AS advanced,
+       COUNT(*) FILTER (WHERE up = 0 AND last < TIMESTAMP '2025-05-31') AS quit,
+       COUNT(*) FILTER (WHERE up = 0 AND last < TIMESTAMP '2025-05-31') / COUNT(*) AS quit_rate,
+       MEDIAN(n) FILTER (WHERE up = 1) AS median_matches
+FROM p GROUP BY 1
+"""

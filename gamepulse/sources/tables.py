@@ -18,8 +18,8 @@ from pyspark.sql.utils import AnalysisException
 
 from gamepulse.session import use_utc
 from gamepulse.sources.schemas import TableSpec, spec_of
-from gamepulse.sources.versions import (Switch, Version, current, entries, hadoop_path, read_version,
-                                        switch_to)
+from gamepulse.sources.versions import (Switch, Version, current, entries, hadoop_path, joined,
+                                        read_version, switch_to)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -122,20 +122,22 @@ class GameData:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: str | None = None, fmt: str = "parquet", sort_by: tuple[str, ...] = ()) -> None:
+                partition_by: str | None = None, fmt: str = "parquet", sort_by: tuple[str, ...] = (),
+                balance: bool = True) -> None:
     """Bulk-write ``df`` as Parquet (or CSV with a header), optionally partitioned.
 
     Rows are first rebalanced on the partition column: small days share a
     task and become one file each, large ones are split over several tasks.
     With ``sort_by``, each file is sorted by these columns, so that readers can
-    skip those parts of it that a filter on them excludes.
+    skip those parts of it that a filter on them excludes.  With ``balance=False``
+    rows stay in the tasks that ``df`` deals them to, each writing one file a day.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     if fmt not in ("parquet", "csv"):
         raise ValueError("fmt must be 'parquet' or 'csv'")
     if partition_by is not None:
-        balanced = df.hint("rebalance", partition_by)
+        balanced = df.hint("rebalance", partition_by) if balance else df
         if sort_by:
             balanced = balanced.sortWithinPartitions(partition_by, *sort_by)
         writer = balanced.write.partitionBy(partition_by)
@@ -152,10 +154,11 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None,
-                  fmt: str = "parquet", sort_by: tuple[str, ...] = (), layout: dict | None = None) -> Version:
+                  fmt: str = "parquet", sort_by: tuple[str, ...] = (), layout: dict | None = None,
+                  balance: bool = True) -> Version:
     """Write ``df`` as a new version of table ``name``, which no reader gets before a switch to it."""
     folder = f"_tables/{name}/_version={uuid.uuid4().hex[:12]}x"
-    write_table(df, f"{root}/{folder}", "overwrite", partition_by, fmt, sort_by)
+    write_table(df, f"{root}/{folder}", "overwrite", partition_by, fmt, sort_by, balance)
     folders = [folder] if partition_by is None else [
         f"{folder}/{part}" for part in entries(spark, f"{root}/{folder}") if "=" in part]
     return Version(df.schema.json(), fmt, folders, layout or {})
@@ -186,6 +189,15 @@ def with_parts(old: Version | None, new: Version, parts: list[str]) -> Version:
     return replace(new, folders=kept + new.folders)
 
 
+def append_rows(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None) -> Switch:
+    """Add the rows of ``df`` to the published table ``name`` as further files; the first call makes the table."""
+    root = root.rstrip("/")
+    since = current(spark, root)
+    new = write_version(spark, df, root, name, partition_by)
+    old = since.tables.get(name)
+    return switch_to(spark, root, {name: joined(old, new) if old else new}, since)
+
+
 def publish_atomically(spark: SparkSession, df: DataFrame, root: str, name: str,
                        partition_by: str | None = None, fmt: str = "parquet") -> str:
     """Replace the one table ``name`` under ``root``; see :func:`publish_together`."""

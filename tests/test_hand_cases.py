@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamepulse.functions import month_name, week_text
-from gamepulse.operators import enrich, kpis, quality, reports, retention, sampling
+from gamepulse.operators import activity, enrich, kpis, quality, reports, retention, sampling
 from gamepulse.operators.gameplay import chunked_running, gap_windows
 from gamepulse.sources.schemas import EXPERIMENT_ASSIGNMENTS, PLAY_SESSIONS, PURCHASES
 
@@ -301,3 +301,28 @@ def test_session_player_mismatch_finds_planted_rows(spark):
                                      PLAY_SESSIONS.schema)
     got = sorted(tuple(r) for r in session_player_mismatch(events, sessions).collect())
     assert got == [(2, 2, 10, 1), (3, 2, 10, 1), (4, None, 10, 1)]
+
+
+def test_concurrency_counts_players_once_and_not_across_a_handover(spark):
+    def at(text):
+        return ts(f"2025-03-{text}")
+
+    runs = [(1, 1, at("01 10:00"), at("01 10:40")), (2, 1, at("01 10:10"), at("01 10:20")),  # overlapping sessions of one player
+            (3, 2, at("01 10:40"), at("01 11:00")),  # starts as the first player stops
+            (4, 3, at("01 23:50"), at("02 00:10")), (5, 4, at("02 00:00"), at("02 00:05")),
+            (6, 5, at("01 10:00"), None), (7, 5, at("01 10:00"), at("01 10:00")), (8, None, at("01 10:00"), at("01 10:30"))]
+    sessions = spark.createDataFrame(runs, "session_id bigint, player_id bigint, session_start_utc timestamp_ntz, "
+                                     "session_end_utc timestamp_ntz").withColumn("duration_sec", F.lit(None).cast("long"))
+    got = [(r.day.day, r.peak_players, r.peak_at_utc, round(r.mean_players * 1440)) for r in activity.concurrency(sessions).collect()]
+    assert got == [(1, 1, at("01 10:00"), 70), (2, 2, at("02 00:00"), 15)]
+    assert activity.concurrency(sessions.limit(0)).collect() == []
+
+
+def test_unusual_days_need_history_and_a_large_distance(spark):
+    values = [10, 12] * 14 + [17, 16, 1, 11]
+    daily = spark.createDataFrame([("dau", dt.date(2025, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)],
+                                  "metric string, day date, value bigint")
+    got = [(r.expected, r.spread, r.alert) for r in activity.unusual_days(daily).collect()]
+    assert got[:28] == [(None, None, None)] * 28
+    assert got[28] == (11.0, 1.0, "high")
+    assert [g[2] for g in got[29:]] == ["none", "low", "none"]
