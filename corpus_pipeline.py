@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in sequences of 2,048 tokens."""
-    return packing.pack_corpus(docs, packing.default_tokenizer())
+    """The place of every document in sequences of 2,048 tokens.
+
+    Python processes still hold what the stages before needed, so they remember fewer words here.
+    """
+    return packing.pack_corpus(docs, packing.default_tokenizer(), remembered_words=600_000)
 
 
 STAGES = [

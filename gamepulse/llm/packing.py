@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm.corpus import default_tokenizer, read_corpus
-from gamepulse.llm.tokens import pack_ids, word_tokenizer
+from gamepulse.llm.tokens import REMEMBERED_WORDS, pack_ids, word_tokenizer
 from gamepulse.session import checkpoint_root
 
 #: Pieces packed together.  Each group leaves one sequence partly empty at most
@@ -25,7 +25,7 @@ GROUP_PIECES = 20_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", sequence_tokens: int = 2048,
-                 end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+                 end_id: int = 0, keep_ids: bool = True, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """``docs`` without its text but with one row per piece of it.
 
     ``piece`` counts from 0, ``start`` is the number of ids before it and
@@ -33,7 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", seque
     and ``ids_crc32`` their checksum; without ``keep_ids``, ``ids`` is NULL and
     Python passes on next to nothing.  Each document ends with ``end_id``, so an
     empty or NULL text is one piece of one token.  Columns of ``docs`` with the
-    names of the new ones are replaced.
+    names of the new ones are replaced.  Each Python process remembers the ids
+    of ``remembered_words`` words, which take about 200 bytes each.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -45,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", seque
 
     @F.pandas_udf("array<struct<length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encode = word_tokenizer(definition.value).encode
+        encode = word_tokenizer(definition.value, remembered_words).encode
         return pd.Series([pieces(encode(t or "") + end) for t in texts], index=texts.index, dtype=object)
 
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids_crc32", "ids")]
@@ -192,9 +193,11 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048, group_pieces: int = GRO
     return rows.join(placed, "_row").drop("_row")
 
 
-def pack_corpus(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048) -> DataFrame:
+def pack_corpus(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048,
+                remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Where each piece of each document lies: sequence and offset, with a checksum of its ids."""
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, "text", sequence_tokens, keep_ids=False)
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, "text", sequence_tokens, keep_ids=False,
+                          remembered_words=remembered_words)
     return pack(pieces.drop("ids"), sequence_tokens)
 
 

@@ -26,12 +26,14 @@ class WordTokenizer(dict):
 
     Such a tokenizer treats each word by itself, so the ids of a text are those
     of its words in turn; as a dictionary it maps the words met so far to their
-    ids.  Plain Western words go straight to the vocabulary's merge rules;
-    everything else takes the tokenizer's full path.
+    ids, of which it remembers about ``remembered``.  Plain Western words go
+    straight to the vocabulary's merge rules; everything else takes the
+    tokenizer's full path.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         super().__init__()
+        self.remembered = remembered
         self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
@@ -67,7 +69,7 @@ class WordTokenizer(dict):
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         if "<|" in text:  # marks in a text can be special tokens, which depend on their case
             return self._ids(text)
-        if len(self) > REMEMBERED_WORDS // 2:
+        if len(self) > self.remembered // 2:
             self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode("utf-8").lower().split()))
@@ -79,6 +81,6 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> WordTokenizer:
     """One tokenizer per process and definition, so tasks share its memory of words."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, remembered)
