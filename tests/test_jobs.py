@@ -327,6 +327,14 @@ def test_streams_resume_from_checkpoint_when_new_files_arrive(spark, root):
     assert rows_of(again) == rows_of(got)
 
 
+@pytest.mark.parametrize("job", [streaming.ingest_event_stream])
+def test_stream_reads_a_parquet_table_of_several_files(spark, job):
+    single, parts = data_dir("sf0.001"), fresh()
+    for name in ("game_events", "play_sessions", "purchases"):
+        read_table(spark, single, name).repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    assert rows_of(job(spark, parts)) == rows_of(job(spark, single)) != []
+
+
 def test_failed_publish_leaves_the_earlier_table(spark, root):
     publish_atomically = tables.publish_atomically
     out = fresh()
