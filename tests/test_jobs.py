@@ -327,7 +327,8 @@ def test_streams_resume_from_checkpoint_when_new_files_arrive(spark, root):
     assert rows_of(again) == rows_of(got)
 
 
-@pytest.mark.parametrize("job", [streaming.ingest_event_stream, streaming.streaming_daily_revenue, streaming.streaming_dau])
+@pytest.mark.parametrize("job", [streaming.ingest_event_stream, streaming.streaming_daily_revenue, streaming.streaming_dau,
+                                 streaming.streaming_event_counts_hourly])
 def test_stream_reads_a_parquet_table_of_several_files(spark, job):
     single, parts = data_dir("sf0.001"), fresh()
     for name in ("game_events", "play_sessions", "purchases"):
