@@ -128,6 +128,24 @@ def test_load_counts_add_up(spark):
     assert events.where("session_id is not null").join(sessions, "session_id", "left_anti").count() == 0
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark takes every table for a large one."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_reference_check_leaves_the_rows_where_they_are(spark, no_small_tables):
+    rows = spark.range(1000).withColumn("player_id", F.col("id") % 50)
+    missing = loading.missing_values(rows, "player_id", spark.range(40).toDF("player_id"), "player_id")
+    flagged = loading.flag_values(rows, "player_id", missing, "_lost")
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().toString()
+    assert {r[0] for r in flagged.where("_lost").select("player_id").distinct().collect()} == set(range(40, 50))
+
+
 def test_export_and_dashboard_rerun_identically(spark, root):
     out = fresh()
     first = rows_of(publish.build_dashboard_data(spark, root, out))
