@@ -146,6 +146,18 @@ def test_reference_check_leaves_the_rows_where_they_are(spark, no_small_tables):
     assert {r[0] for r in flagged.where("_lost").select("player_id").distinct().collect()} == set(range(40, 50))
 
 
+def test_only_repeated_events_are_shuffled_to_choose_one(spark, root, no_small_tables):
+    event = read_table(spark, root, "game_events").limit(1)
+    at = F.lit("2025-03-01 00:00:00").cast("timestamp_ntz")
+    rows = event.drop("event_id", "received_at_utc", "level").crossJoin(spark.range(6).select(
+        (F.col("id") % 4).alias("event_id"), F.col("id").alias("level"),
+        (at - F.make_dt_interval(F.col("id").cast("int"))).alias("received_at_utc"))).select(*GAME_EVENTS.column_names).checkpoint()
+    chosen = loading._choose_events(rows)
+    assert sorted(r["level"] for r in chosen.collect()) == [2, 3, 4, 5]
+    assert "SortMergeJoin" not in chosen._jdf.queryExecution().toString()
+    assert "LeftAnti" in chosen._jdf.queryExecution().toString()
+
+
 def test_export_and_dashboard_rerun_identically(spark, root):
     out = fresh()
     first = rows_of(publish.build_dashboard_data(spark, root, out))
