@@ -11,6 +11,8 @@ same players are held out on every run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -33,6 +35,18 @@ HOLD_OUT_FROM = 0.8
 FEATURE_DAYS = 7
 
 
+def beside(players: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """``players`` with the columns of all ``parts``; each of them has at most one row per ``player_id``.
+
+    The parts are completed one after the other and then grouped, where a join
+    for each of them would sort them all at once in the same task.
+    """
+    parts = [part.checkpoint() for part in parts]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, players.withColumn("_asked", F.lit(True)))
+    values = [F.max(c).alias(c) for c in rows.columns if c != "player_id"]
+    return rows.groupBy("player_id").agg(*values).where("_asked").drop("_asked")
+
+
 def early_features(players: DataFrame, sessions: DataFrame, events: DataFrame,
                    purchases: DataFrame, cohort: DataFrame, days: int = FEATURE_DAYS) -> DataFrame:
     """First-week behaviour per cohort player (``player_id, first_day``).
@@ -76,10 +90,7 @@ def early_features(players: DataFrame, sessions: DataFrame, events: DataFrame,
     dims = merged_players(players).select(
         "player_id", (F.col("platform") == "iOS").cast("double").alias("ios"),
         (F.col("acquisition_channel") == "Organic").cast("double").alias("organic"))
-    out = cohort.select("player_id", "first_day")
-    for part in (s, e, m, p):
-        out = out.join(part, "player_id", "left")
-    out = out.join(dims, "player_id", "left")
+    out = beside(cohort.select("player_id", "first_day"), [s, e, m, p, dims])
     counts = ["sessions", "active_days", "play_sec", "events", "level_ups", "spends",
               "soft_earned", "matches", "wins", "purchases", "cents"]
     out = out.fillna(0, subset=counts).fillna(-1, subset=["last_active_offset"]).fillna(
@@ -121,8 +132,7 @@ def churn_risk(players, sessions, events, purchases, last_first_day: str = "2025
     offset = F.datediff("d", "first_day")
     returned = (pdays.join(cohort, "player_id").where(offset.between(7, 29))
                 .select("player_id").distinct().withColumn("_back", F.lit(True)))
-    labelled = feats.join(returned, "player_id", "left").withColumn(
-        "churned", F.col("_back").isNull())
+    labelled = beside(feats, [returned]).withColumn("churned", F.col("_back").isNull())
     return _classify(labelled, "churned", "churn_probability")
 
 
@@ -135,7 +145,7 @@ def payer_propensity(players, sessions, events, purchases,
     offset = F.datediff("d", "first_day")
     payers = (bought.join(cohort, "player_id").where(offset.between(7, 59))
               .select("player_id").distinct().withColumn("_paid", F.lit(True)))
-    labelled = feats.join(payers, "player_id", "left").withColumn("will_pay", F.col("_paid").isNotNull())
+    labelled = beside(feats, [payers]).withColumn("will_pay", F.col("_paid").isNotNull())
     return _classify(labelled, "will_pay", "pay_probability")
 
 

@@ -291,6 +291,15 @@ def test_assignment_is_repeatable_under_repartitioning(spark, root):
     assert shares["Control"] > shares["A"] and shares["Control"] > shares["B"]
 
 
+def test_features_are_set_beside_players_without_joins(spark):
+    players = spark.createDataFrame([(1, 5), (2, None)], "player_id long, a long")
+    parts = [spark.createDataFrame([(1, 7), (3, 8)], "player_id long, b long"),
+             spark.createDataFrame([(2, True)], "player_id long, c boolean")]
+    out = models.beside(players, parts)
+    assert rows_of(out) == [(1, 5, 7, None), (2, None, None, True)]
+    assert "Join" not in out._jdf.queryExecution().toString()
+
+
 def test_models_beat_their_held_out_targets(spark, root):
     def auc(rows, label, prob):
         pos = [r[prob] for r in rows if r[label]]
