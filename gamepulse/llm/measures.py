@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import in_held_out_fold, read_corpus, sample_per_class
+from gamepulse.llm.corpus import in_held_out_fold, read_corpus, small_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_echoes", "n_capitals", "n_digits", "n_marks")
@@ -67,20 +67,23 @@ def rates(counts: pd.DataFrame) -> np.ndarray:
         np.minimum(counts["word_chars"] / words, 40) / 10, np.exp(-counts["n_words"] / 50)]).astype(float)
 
 
-def labelled_rates(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rates and quality labels of about ``per_label`` documents of each label.
+#: Names for the columns of :func:`rates`.
+RATES = ("symbols", "capitals", "digits", "marks", "repeats", "echoes", "copied_lines", "word_length", "shortness")
+
+
+def labelled_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``quality`` and the ``RATES`` of every labelled document, measured once.
 
     Documents of the held-out fold never take part.
     """
-    chosen = sample_per_class(labels.where(~in_held_out_fold("doc_id")).select("doc_id", "quality"),
-                              "quality", "doc_id", per_label, max_classes=2)
-    schema = ", ".join(f"{c} long" for c in COUNTS)
-    measured = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .select("doc_id", "quality", F.pandas_udf(measure_all, schema)("text").alias("m"))
-                .select("doc_id", "quality", "m.*").toPandas())
-    # What is learned must not depend on how the rows were spread.
-    measured = measured.sort_values(["doc_id", "quality", *COUNTS])
-    return rates(measured), measured["quality"].to_numpy(dtype=float)
+    @F.pandas_udf(", ".join(f"{r} double" for r in RATES))
+    def rated(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(rates(measure_all(texts)), columns=list(RATES))
+    learned_from = ~in_held_out_fold("doc_id")
+    # Texts are measured where they are; only their rates meet the labels.
+    measured = docs.where(learned_from).select("doc_id", rated("text").alias("m")).select("doc_id", "m.*")
+    known = labels.where(learned_from & F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    return small_table(measured.join(known, "doc_id").select("doc_id", "quality", *RATES), "labelled-rates")
 
 
 def corpus_with_labels(spark, root: str) -> tuple[DataFrame, DataFrame]:

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.corpus import with_fields
-from gamepulse.llm.measures import COUNTS, corpus_with_labels, labelled_rates, measure_all, rates
+from gamepulse.llm.corpus import sample_per_class, with_fields
+from gamepulse.llm.measures import COUNTS, RATES, corpus_with_labels, labelled_rates, measure_all, rates
 
 RULES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Share of good documents that may lie beyond either end of a rule's range, and
@@ -126,7 +126,9 @@ def fit_rules(features: np.ndarray, quality: np.ndarray) -> Rules:
 
 def learn_rules(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Rules:
     """Fit the rules to about ``per_label`` documents of each quality label."""
-    return fit_rules(*labelled_rates(docs, labels, per_label))
+    known = sample_per_class(labelled_rates(docs, labels), "quality", "doc_id", per_label, max_classes=2)
+    rows = known.toPandas().sort_values(["doc_id", "quality", *RATES])
+    return fit_rules(rows[list(RATES)].to_numpy(), rows["quality"].to_numpy())
 
 
 def apply_rules(docs: DataFrame, rules: Rules, text: str = "text") -> DataFrame:
