@@ -9,7 +9,7 @@ anomalous.  How short a path is too short is calibrated on labelled documents.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -79,16 +79,20 @@ def grow_forest(features: np.ndarray, trees: int = 100, rows: int = 256, seed: i
     return IsolationForest(feature, value, float(expected_path(rows)) or 1.0)
 
 
+def best_cut(values: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The cut that misjudges the smallest share of both labels together.
+
+    ``good`` and ``bad`` say how many documents have each of the ascending ``values``.
+    """
+    cuts = np.append(values[:-1] + np.diff(values) / 2, values[-1] + 1e-9)
+    return float(cuts[np.argmin(1 - np.cumsum(good) / good.sum() + np.cumsum(bad) / bad.sum())])
+
+
 def calibrate(forest: IsolationForest, features: np.ndarray, labels: np.ndarray) -> IsolationForest:
     """Set the threshold that misjudges the smallest share of both labels together."""
-    good, bad = (np.sort(forest.anomaly(features[labels == q])) for q in (1, 0))
-    if not len(good) or not len(bad):
-        return forest
-    cuts = np.unique(np.concatenate((good, bad)))
-    cuts = np.concatenate((cuts[:-1] + np.diff(cuts) / 2, cuts[-1:] + 1e-9))
-    lost = 1 - np.searchsorted(good, cuts) / len(good)
-    passed = np.searchsorted(bad, cuts) / len(bad)
-    return IsolationForest(forest.feature, forest.value, forest.normal, float(cuts[np.argmin(lost + passed)]))
+    values, place = np.unique(forest.anomaly(features), return_inverse=True)
+    good, bad = (np.bincount(place[labels == q], minlength=len(values)) for q in (1, 0))
+    return replace(forest, threshold=best_cut(values, good, bad)) if good.any() and bad.any() else forest
 
 
 @dataclass(frozen=True)
@@ -108,8 +112,8 @@ class Rules:
         return self.forest.anomaly(self.excess(features))
 
 
-def fit_rules(features: np.ndarray, quality: np.ndarray) -> Rules:
-    """Ranges from the good documents, and a forest in which bad ones are rare.
+def fit_rules(features: np.ndarray, quality: np.ndarray, ranges: np.ndarray | None = None) -> Rules:
+    """Ranges from the good documents unless given, and a forest in which bad ones are rare.
 
     Without good documents there is no range to leave, and nothing is anomalous.
     """
@@ -118,17 +122,44 @@ def fit_rules(features: np.ndarray, quality: np.ndarray) -> Rules:
     if not len(good):
         return Rules(np.full(width, -np.inf), np.full(width, np.inf),
                      IsolationForest(np.full((1, 1), -1), np.ones((1, 1)), 1.0))
-    rules = Rules(*np.quantile(good, [TAIL, 1 - TAIL], axis=0), None)
+    rules = Rules(*(np.quantile(good, [TAIL, 1 - TAIL], axis=0) if ranges is None else ranges), None)
     common = np.concatenate((good, bad[:int(len(good) * BAD_SHARE)]))
     forest = calibrate(grow_forest(rules.excess(common)), rules.excess(features), quality)
     return Rules(rules.low, rules.high, forest)
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Rules:
-    """Fit the rules to about ``per_label`` documents of each quality label."""
-    known = sample_per_class(labelled_rates(docs, labels), "quality", "doc_id", per_label, max_classes=2)
-    rows = known.toPandas().sort_values(["doc_id", "quality", *RATES])
-    return fit_rules(rows[list(RATES)].to_numpy(), rows["quality"].to_numpy())
+def ranges_of(good: DataFrame) -> np.ndarray | None:
+    """The lower and the upper end that nearly all rows of ``good`` keep to, for each of the ``RATES``."""
+    rows = good.count()
+    if not rows:
+        return None
+    at = np.array([TAIL, 1 - TAIL]) * (rows - 1)
+    before = np.floor(at)
+    shares = np.minimum(np.concatenate((before + 0.5, before + 1.5)) / rows, 1).tolist()
+    found = np.array(good.agg(*[F.percentile_approx(r, shares, 100_000) for r in RATES]).first())
+    return (found[:, :2] + (found[:, 2:] - found[:, :2]) * (at - before)).T
+
+
+def learn_rules(docs: DataFrame, labels: DataFrame, tree_rows: int = 5000) -> Rules:
+    """Fit the rules to all labelled documents outside the held-out fold.
+
+    Ranges and threshold come from all of them.  An isolation forest grows each
+    tree on a few hundred random documents, which are drawn from about
+    ``tree_rows`` of each label.
+    """
+    known = labelled_rates(docs, labels)
+    drawn = sample_per_class(known, "quality", "doc_id", tree_rows, max_classes=2).toPandas().sort_values(["doc_id", "quality", *RATES])
+    rules = fit_rules(drawn[list(RATES)].to_numpy(), drawn["quality"].to_numpy(), ranges_of(known.where("quality = 1")))
+
+    @F.pandas_udf("double")
+    def anomaly(*columns: pd.Series) -> pd.Series:
+        return pd.Series(np.round(rules.anomaly(np.column_stack(columns)), 4))
+    # At most 10,001 values.
+    seen = known.groupBy(anomaly(*RATES).alias("value")).agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).toPandas().sort_values("value")
+    if not seen["good"].any() or not seen["bad"].any():
+        return rules
+    return replace(rules, forest=replace(rules.forest, threshold=best_cut(*(seen[c].to_numpy() for c in ("value", "good", "bad")))))
 
 
 def apply_rules(docs: DataFrame, rules: Rules, text: str = "text") -> DataFrame:
