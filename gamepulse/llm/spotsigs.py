@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gamepulse.llm.components import connected_components
 from gamepulse.llm.corpus import read_corpus, small_table, with_next
 from gamepulse.operators.joins import lookup_join
+from gamepulse.session import checkpoint_root
 
 #: Classes by hash in which signatures are counted, to tell common from rare ones.
 COUNTERS = 1 << 16
@@ -145,17 +146,29 @@ def _can_match(one: Column, other: Column, threshold: float) -> Column:
             & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= both * ((1 - threshold) / (1 + threshold)) + 1e-6))
 
 
+def _by_hash(sets: DataFrame) -> DataFrame:
+    """``sets`` dealt out by hash and kept so, which spares joins on it from moving all sets again."""
+    spark = sets.sparkSession
+    checkpoint_root(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # A checkpoint of an adaptive plan does not know how its rows are dealt out.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return sets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "hashed").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets are at least ``threshold`` similar.
 
-    Only the sets that occur in a pair are moved.
+    ``sets`` stay where :func:`_by_hash` put them; only those that are an end of a pair are moved.
     """
     pairs = small_table(pairs, "signature-pairs")
-    paired = small_table(pairs.select(F.explode(F.array("a", "b")).alias("hashed")).distinct(), "paired-sets")
-    sets = small_table(sets.join(paired, "hashed", "left_semi"), "signature-sets")
     one, other = (sets.select(F.col("hashed").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
     sizes = F.size("own_a"), F.size("own_b")
-    return (pairs.join(other, "b").join(one, "a")
+    # Large groups have the same few sets as b in most pairs.
+    return (lookup_join(pairs, other, "b").join(one, "a")
             .where(F.when(F.least(*sizes) >= threshold * F.greatest(*sizes),
                           likeness(F.col("own_a"), F.col("own_b")) >= threshold)).select("a", "b"))
 
@@ -170,6 +183,7 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     unconnected are then compared with each other, so large groups of similar
     sets are cheap.
     """
+    sets = _by_hash(sets)
     counts = small_table(signature_counts(sets), "signature-counts")
     # The parity is made before the signatures become rows, once per set.
     listed = sets.where(F.size("own") > 0).withColumns({"counts": counts.scalar(), "parity": parity(F.col("own"))}).select(
@@ -208,8 +222,7 @@ def with_similar(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``signed`` has each text's signatures as ``own`` and their hash as ``hashed``.
     """
-    sets = small_table(signed.select("hashed", "own").dropDuplicates(["hashed"]), "distinct-sets")
-    found = similar_sets(sets, threshold)
+    found = similar_sets(signed.select("hashed", "own").dropDuplicates(["hashed"]), threshold)
     return (lookup_join(signed.drop("own"), found, "hashed")
             .withColumn("similar", F.coalesce("similar", "hashed")))
 
